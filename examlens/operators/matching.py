@@ -66,8 +66,11 @@ def similar_name_pairs(
     """
     r = _overlap_ratio(max_distance)
     min_len_ratio = 1.0 - 3.0 * max_distance
-    a = names_a.select(F.col("name")).where(F.col("name").isNotNull()).distinct()
-    b = names_b.select(F.col("name")).where(F.col("name").isNotNull()).distinct()
+    checkpoint_root(names_a.sparkSession)
+    # The distinct names are small and each is read by several branches below:
+    # materialise them once in the shared checkpoint folder.
+    a = names_a.select(F.col("name")).where(F.col("name").isNotNull()).distinct().checkpoint()
+    b = a if names_b is names_a else names_b.select(F.col("name")).where(F.col("name").isNotNull()).distinct().checkpoint()
 
     all_names = a.unionByName(b).distinct()
     tokens = _tokens(all_names)
@@ -78,7 +81,9 @@ def similar_name_pairs(
         tokens.join(freq, "token")
         .join(lengths, "name")
         .withColumn("rank", F.row_number().over(Window.partitionBy("name").orderBy("freq", "token")))
+        .checkpoint()
     )
+    tokens = ranked.select("name", "token")
     prefix = ranked.where(F.col("rank") <= F.col("len") - need + 1).select("name", "len", "token")
     index = ranked.select("name", "len", "token")
 
