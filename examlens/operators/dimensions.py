@@ -37,18 +37,21 @@ def latest_year(facts: DataFrame):
 
 def home_departments(facts: DataFrame) -> DataFrame:
     """Each non-NULL institution's most frequent non-NULL department, ties to
-    the least by code point; NULL when it has none."""
+    the least by code point; NULL when it has none.
+
+    One pass: rows are first counted per (institution, department) with
+    partial aggregation, then reduced per institution; `min_by` skips NULL
+    orderings, so institutions with only NULL departments get NULL.
+    """
     counts = (
         facts.where(F.col("institution").isNotNull())
         .groupBy("institution", "department")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    ranked = counts.where(F.col("department").isNotNull())
-    best = ranked.groupBy("institution").agg(
-        F.min_by("department", F.struct((-F.col("rows")).alias("r"), F.col("department"))).alias("department")
+    order = F.when(
+        F.col("department").isNotNull(), F.struct((-F.col("rows")).alias("r"), F.col("department").alias("d"))
     )
-    names = counts.select("institution").distinct()
-    return names.join(best, "institution", "left")
+    return counts.groupBy("institution").agg(F.min_by("department", order).alias("department"))
 
 
 def institution_profiles(facts: DataFrame, regions: DataFrame) -> DataFrame:
