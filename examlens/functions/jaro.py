@@ -35,18 +35,20 @@ def jaro(a: str, b: str) -> float:
     if la == 0 or lb == 0:
         return 1.0
     w = max(max(la, lb) // 2 - 1, 0)
-    taken = [False] * lb
+    taken = bytearray(lb)
     a_hits = []
     b_hits = []
+    find = b.find
     for i, ch in enumerate(a):
         lo = i - w if i > w else 0
-        hi = min(lb, i + w + 1)
-        for j in range(lo, hi):
-            if not taken[j] and b[j] == ch:
-                taken[j] = True
-                a_hits.append(ch)
-                b_hits.append(j)
-                break
+        hi = i + w + 1
+        j = find(ch, lo, hi)
+        while j != -1 and taken[j]:
+            j = find(ch, j + 1, hi)
+        if j != -1:
+            taken[j] = 1
+            a_hits.append(ch)
+            b_hits.append(j)
     m = len(a_hits)
     if m == 0:
         return 1.0

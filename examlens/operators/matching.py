@@ -45,12 +45,32 @@ def _overlap_ratio(max_distance: float) -> float:
     return r
 
 
-def _tokens(names: DataFrame) -> DataFrame:
-    """(name, len, token) for every character occurrence of every name."""
-    chars = names.select("name", F.posexplode(characters("name")).alias("pos", "ch"))
-    w = Window.partitionBy("name", "ch").orderBy("pos")
-    return chars.select(
-        "name", F.concat(F.col("ch"), F.lit("\u0001"), F.row_number().over(w).cast("string")).alias("token")
+def _token_array(name: str):
+    """The name's tokens: each character tagged with its occurrence number."""
+    chars = characters(name)
+    return F.transform(
+        chars,
+        lambda c, i: F.concat(
+            c, F.lit("\u0001"), F.size(F.filter(F.slice(chars, 1, i + 1), lambda x: x == c)).cast("string")
+        ),
+    )
+
+
+def _token_profiles(names: DataFrame, ratio: float) -> DataFrame:
+    """Per name: its length, all tokens, and its probe prefix (the rarest
+    `len - ceil(ratio * len) + 1` tokens, rarity counted over all names)."""
+    toks = names.select("name", F.explode(_token_array("name")).alias("token"))
+    freq = toks.groupBy("token").agg(F.count(F.lit(1)).alias("freq"))
+    per_name = toks.join(freq, "token").groupBy("name").agg(
+        F.array_sort(F.collect_list(F.struct("freq", "token"))).alias("ordered")
+    )
+    length = F.size("ordered")
+    keep = length - F.ceil(length * F.lit(ratio) - F.lit(_EPS)) + 1
+    return per_name.select(
+        "name",
+        length.alias("len"),
+        F.transform("ordered", lambda t: t["token"]).alias("toks"),
+        F.transform(F.slice("ordered", 1, keep), lambda t: t["token"]).alias("prefix"),
     )
 
 
@@ -66,58 +86,41 @@ def similar_name_pairs(
     """
     r = _overlap_ratio(max_distance)
     min_len_ratio = 1.0 - 3.0 * max_distance
-    checkpoint_root(names_a.sparkSession)
-    # The distinct names are small and each is read by several branches below:
-    # materialise them once in the shared checkpoint folder.
-    a = names_a.select(F.col("name")).where(F.col("name").isNotNull()).distinct().checkpoint()
-    b = a if names_b is names_a else names_b.select(F.col("name")).where(F.col("name").isNotNull()).distinct().checkpoint()
-
-    all_names = a.unionByName(b).distinct()
-    tokens = _tokens(all_names)
-    freq = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("freq"))
-    lengths = all_names.select("name", F.length("name").alias("len"))
-    need = F.ceil(F.col("len") * F.lit(r) - F.lit(_EPS))
-    ranked = (
-        tokens.join(freq, "token")
-        .join(lengths, "name")
-        .withColumn("rank", F.row_number().over(Window.partitionBy("name").orderBy("freq", "token")))
-        .checkpoint()
-    )
-    tokens = ranked.select("name", "token")
-    prefix = ranked.where(F.col("rank") <= F.col("len") - need + 1).select("name", "len", "token")
-    index = ranked.select("name", "len", "token")
-
-    def oriented(probe_side: DataFrame, index_side: DataFrame, probe_is_a: bool) -> DataFrame:
-        p = prefix.join(probe_side, "name", "left_semi").select(
-            F.col("name").alias("p_name"), F.col("len").alias("p_len"), "token"
+    spark = names_a.sparkSession
+    checkpoint_root(spark)
+    # The distinct names are small and read by several branches: materialise
+    # them, and their token profiles, once in the shared checkpoint folder.
+    a = names_a.select("name").where(F.col("name").isNotNull()).distinct().checkpoint()
+    b = a if names_b is names_a else names_b.select("name").where(F.col("name").isNotNull()).distinct().checkpoint()
+    profiles = _token_profiles(a if b is a else a.unionByName(b).distinct(), r).where(F.col("len") > 0).checkpoint()
+    pa = profiles.join(a, "name", "left_semi")
+    pb = pa if b is a else profiles.join(b, "name", "left_semi")
+
+    def oriented(probe: DataFrame, index: DataFrame, probe_is_a: bool) -> DataFrame:
+        p = probe.select(
+            F.col("name").alias("p_name"), F.col("len").alias("p_len"), F.col("toks").alias("p_toks"),
+            F.explode("prefix").alias("token"),
         )
-        i = index.join(index_side, "name", "left_semi").select(
-            F.col("name").alias("i_name"), F.col("len").alias("i_len"), "token"
+        i = index.select(
+            F.col("name").alias("i_name"), F.col("len").alias("i_len"), F.col("toks").alias("i_toks"),
+            F.explode("toks").alias("token"),
         )
         hits = p.join(i, "token").where(
             (F.col("i_len") >= F.col("p_len")) & (F.col("p_len") >= F.col("i_len") * F.lit(min_len_ratio) - _EPS)
         )
         if probe_is_a:
-            return hits.select(F.col("p_name").alias("a"), F.col("i_name").alias("b"))
-        return hits.select(F.col("i_name").alias("a"), F.col("p_name").alias("b"))
+            return hits.select(F.col("p_name").alias("a"), F.col("i_name").alias("b"),
+                               F.col("p_toks").alias("ta"), F.col("i_toks").alias("tb"))
+        return hits.select(F.col("i_name").alias("a"), F.col("p_name").alias("b"),
+                           F.col("i_toks").alias("ta"), F.col("p_toks").alias("tb"))
 
-    cands = oriented(a, b, True).unionByName(oriented(b, a, False)).distinct()
+    cands = oriented(pa, pb, True).unionByName(oriented(pb, pa, False)).dropDuplicates(["a", "b"])
     if not include_equal:
         cands = cands.where(F.col("a") != F.col("b"))
-
-    # Exact multiset-overlap bound before the Jaro UDF.
-    tok_sets = tokens.groupBy("name").agg(F.collect_set("token").alias("toks"))
-    ta = tok_sets.select(F.col("name").alias("a"), F.col("toks").alias("ta"))
-    tb = tok_sets.select(F.col("name").alias("b"), F.col("toks").alias("tb"))
+    # Exact multiset-overlap bound (tokens are distinct per name) before the UDF.
     c = F.size(F.array_intersect("ta", "tb"))
-    la, lb = F.size("ta"), F.size("tb")
-    pruned = (
-        cands.join(ta, "a")
-        .join(tb, "b")
-        .where(c / la + c / lb >= F.lit(2.0 - 3.0 * max_distance) - _EPS)
-        .select("a", "b")
-    )
-    scored = pruned.withColumn("distance", jaro_distance(F.col("a"), F.col("b"))).where(
+    pruned = cands.where(c / F.size("ta") + c / F.size("tb") >= F.lit(2.0 - 3.0 * max_distance) - _EPS)
+    scored = pruned.select("a", "b", jaro_distance(F.col("a"), F.col("b")).alias("distance")).where(
         F.col("distance") <= max_distance
     )
     if include_equal:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlens.schema import FACT_COLUMNS, SCORE_COLUMNS
+from examlens.sources.tables import spread
 
 
 def duplicate_rows_report(facts: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def fact_quality_report(facts: DataFrame) -> DataFrame:
     for c in FACT_COLUMNS:
         aggs.append(F.count(F.when(F.col(c).isNull(), True)).alias(f"null__{c}"))
         aggs.append(F.count_distinct(F.col(c)).alias(f"distinct__{c}"))
-    wide = facts.groupBy("year").agg(*aggs)
+    wide = spread(facts).groupBy("year").agg(*aggs)
     entries = F.array(
         *[
             F.struct(

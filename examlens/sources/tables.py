@@ -21,3 +21,18 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.base_dir, name)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread CPU-heavy work over the cluster when the input has few splits.
+
+    A table stored as one small file (one row group) is read by a single
+    task; parsing or profiling it would then run on one core. When the scan
+    yields fewer partitions than the default parallelism, rows are
+    redistributed round-robin; inputs already split at least that finely (any
+    large table) are returned unchanged, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
