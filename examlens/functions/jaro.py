@@ -66,11 +66,17 @@ def _jaro_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
+# Marked non-deterministic only so that the optimizer keeps the UDF where it
+# is written: otherwise a filter on the distance is pushed below the candidate
+# pruning and de-duplication, and every raw candidate is scored in Python.
+_jaro_pinned = _jaro_udf.asNondeterministic()
+
+
 def jaro_distance(a: Column | str, b: Column | str) -> Column:
     """Jaro distance from `a` to `b`, rounded to 12 places; NULL if either is NULL."""
     a = F.col(a) if isinstance(a, str) else a
     b = F.col(b) if isinstance(b, str) else b
-    return _jaro_udf(a, b)
+    return _jaro_pinned(a, b)
 
 
 def with_jaro_distance(df: DataFrame, a: str, b: str, out: str = "distance") -> DataFrame:

@@ -230,7 +230,11 @@ def compare_programs_for_selections(
     metric, so matching runs once per distinct (institution, peer) pair and
     each distinct name pair is scored once; the metric only picks the means.
     """
-    means = program_means(facts, more_than)
+    checkpoint_root(facts.sparkSession)
+    # Both inputs are small aggregates read by several branches below; cut
+    # their lineage once instead of re-running the fact scan per branch.
+    means = program_means(facts, more_than).checkpoint()
+    selections = selections.checkpoint()
     programs = means.select("institution", "program").distinct()
     pairs = selections.select("institution", "peer").distinct()
     left = pairs.join(programs, "institution")
@@ -325,44 +329,38 @@ def fuzzy_program_join(facts: DataFrame, max_distance: float = MAX_DISTANCE) ->
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every vertex with the least vertex of its connected component.
 
-    Iterates min-label propagation with pointer jumping (a label takes its
-    own label's label), which converges in a number of rounds logarithmic in
-    chain length for paths. Each round is checkpointed to the shared
-    checkpoint folder to keep the lineage short; the loop stops when no label
-    changes. `vertices` has column `v`; `edges` has `src`, `dst`.
+    Iterates min-label propagation with pointer jumping (a vertex also takes
+    its label's label), so a path of length L converges in about log2(L)
+    rounds. Each round's labels are checkpointed to the shared checkpoint
+    folder (short lineage, restartable) and carry a `changed` flag, so the
+    convergence test is a scan of the checkpoint. `vertices` has column `v`;
+    `edges` has `src`, `dst`.
     """
     spark = vertices.sparkSession
     checkpoint_root(spark)
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = und.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("v").distinct().withColumn("label", F.col("v"))
-    labels = (
-        labels.join(und.withColumnRenamed("src", "v"), "v", "left")
-        .groupBy("v")
-        .agg(F.least(F.min("v"), F.min("dst")).alias("label"))
-        .checkpoint()
-    )
+    labels = vertices.select("v").distinct().withColumn("label", F.col("v")).checkpoint()
     for _ in range(max_rounds):
         nbr = (
-            und.join(labels.withColumnRenamed("v", "dst").withColumnRenamed("label", "nlabel"), "dst")
+            und.join(labels.select(F.col("v").alias("dst"), F.col("label").alias("nlabel")), "dst")
             .groupBy(F.col("src").alias("v"))
             .agg(F.min("nlabel").alias("nlabel"))
         )
         step = labels.join(nbr, "v", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label")
+            "v", F.col("label").alias("old"), F.least("label", F.coalesce("nlabel", "label")).alias("new")
         )
-        jump = (
-            step.alias("s")
-            .join(step.alias("t"), F.col("s.label") == F.col("t.v"), "left")
-            .select(F.col("s.v").alias("v"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"))
+        hop = step.select(F.col("v").alias("new"), F.col("new").alias("hop"))
+        labels = (
+            step.join(hop, "new", "left")
+            .select("v", "old", F.least("new", F.coalesce("hop", "new")).alias("label"))
+            .withColumn("changed", F.col("label") != F.col("old"))
+            .drop("old")
             .checkpoint()
         )
-        changed = (
-            jump.alias("n").join(labels.alias("o"), "v").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        labels = jump
-        if changed == 0:
-            return labels
+        if labels.where("changed").limit(1).count() == 0:
+            return labels.drop("changed")
+        labels = labels.drop("changed")
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
