@@ -21,11 +21,15 @@ def duplicate_rows_report(facts: DataFrame) -> DataFrame:
 def student_id_conflicts(facts: DataFrame) -> DataFrame:
     """Non-NULL taker ids whose rows differ in content beyond exact repeats.
 
-    The rows are hash-partitioned by id once; both the distinct-row count and
-    the per-id count then run without another shuffle.
+    Two mergeable aggregations: exact repeats collapse map-side in the first,
+    and the per-id counts merge partially in the second, so an id carried by
+    a large share of rows never lands in one task as raw rows.
     """
-    by_id = facts.where(F.col("student_id").isNotNull()).repartition("student_id")
-    distinct_rows = by_id.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    distinct_rows = (
+        facts.where(F.col("student_id").isNotNull())
+        .groupBy(*FACT_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
     per_id = distinct_rows.groupBy("student_id").agg(
         F.sum("copies").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("distinct_rows")
     )
