@@ -2,24 +2,25 @@
 
 Each statement reads the tables as views named after them and uses the
 dashboard defaults of `examlens.plans.defaults`. The statements live in
-`.sql` files beside the operators they describe.
+`.sql` files beside the operators and sources they describe.
 """
 
 from __future__ import annotations
 
 import os
 
-_HERE = os.path.dirname(os.path.abspath(__file__))
-_SQL_DIR = os.path.join(os.path.dirname(_HERE), "operators", "sql")
+_PACKAGE = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+_SQL_DIRS = [os.path.join(_PACKAGE, sub, "sql") for sub in ("operators", "sources")]
 
 
 def _load() -> dict[str, str]:
     out = {}
-    if os.path.isdir(_SQL_DIR):
-        for f in sorted(os.listdir(_SQL_DIR)):
-            if f.endswith(".sql"):
-                with open(os.path.join(_SQL_DIR, f), encoding="utf-8") as fh:
-                    out[f[:-4]] = fh.read()
+    for d in _SQL_DIRS:
+        if os.path.isdir(d):
+            for f in sorted(os.listdir(d)):
+                if f.endswith(".sql"):
+                    with open(os.path.join(d, f), encoding="utf-8") as fh:
+                        out[f[:-4]] = fh.read()
     return out
 
 
