@@ -10,12 +10,12 @@ batch of logged requests, is then a join of the (small) selections with those
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from examlens.functions.stats import all_or_null, round_half_even
-from examlens.operators.aggregates import metric_moments
+from examlens.functions.stats import all_or_null, round_half_even, with_interval
+from examlens.operators.aggregates import metric_moments, unpivot_metrics
 from examlens.operators.dimensions import institution_profiles
 from examlens.schema import SCORE_COLUMNS, check_metric
 
@@ -78,25 +78,56 @@ def region_yearly_stats(facts: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def cohort_stats(facts: DataFrame, regions: DataFrame) -> DataFrame:
-    """Statistics of every cohort kind in one scan.
+    """Statistics of every cohort kind from one scan and one shuffle.
 
     Columns: kind (`institution`, `region`, `national`), cohort (the
     institution or region name; NULL for the nation), metric, year, mean, sd,
     n, se, ci_low, ci_high.
+
+    Rows are reduced once to mergeable moments per (institution, region,
+    year): rows, and per metric the non-NULL count, the exact sum and the sum
+    of squared deviations (M2). Only those small groups are fanned out to the
+    three cohort levels, where moments merge by Chan et al.:
+    M2 = sum(M2_i + cnt_i * (mean_i - mean)^2). Means stay sum / count.
     """
     tagged = _with_raw_region(facts, regions)
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for m in SCORE_COLUMNS:
+        aggs += [
+            F.count(m).alias(f"cnt__{m}"),
+            F.sum(m).alias(f"sum__{m}"),
+            (F.var_pop(m) * F.count(m)).alias(f"m2__{m}"),
+        ]
+    base = tagged.groupBy("institution", F.col("_region").alias("region"), "year").agg(*aggs)
     tags = F.filter(
         F.array(
             F.struct(F.lit("institution").alias("kind"), F.col("institution").alias("cohort"), F.lit(True).alias("on")),
             F.struct(F.lit("national").alias("kind"), F.lit(None).cast("string").alias("cohort"), F.lit(True).alias("on")),
-            F.struct(F.lit("region").alias("kind"), F.col("_region").alias("cohort"), F.col("_region").isNotNull().alias("on")),
+            F.struct(F.lit("region").alias("kind"), F.col("region").alias("cohort"), F.col("region").isNotNull().alias("on")),
         ),
         lambda t: t["on"],
     )
-    exploded = tagged.select(*SCORE_COLUMNS, "year", F.explode(tags).alias("tag")).select(
-        *SCORE_COLUMNS, "year", F.col("tag.kind").alias("kind"), F.col("tag.cohort").alias("cohort")
-    )
-    return _stats_out(metric_moments(exploded, ["kind", "cohort", "year"]), ["kind", "cohort"])
+    fanned = base.select("*", F.explode(tags).alias("tag")).select(
+        "*", F.col("tag.kind").alias("kind"), F.col("tag.cohort").alias("cohort")
+    ).drop("tag")
+    w = Window.partitionBy("kind", "cohort", "year")
+    for m in SCORE_COLUMNS:
+        fanned = fanned.withColumn(f"all_mean__{m}", F.sum(f"sum__{m}").over(w) / F.sum(f"cnt__{m}").over(w))
+    merged_aggs = [F.sum("n").alias("n")]
+    for m in SCORE_COLUMNS:
+        mean_i = F.col(f"sum__{m}") / F.col(f"cnt__{m}")
+        spread = F.when(
+            F.col(f"cnt__{m}") > 0,
+            F.col(f"m2__{m}") + F.col(f"cnt__{m}") * (mean_i - F.col(f"all_mean__{m}")) ** 2,
+        )
+        cnt = F.sum(f"cnt__{m}")
+        merged_aggs += [
+            (F.sum(f"sum__{m}") / cnt).alias(f"mean__{m}"),
+            F.when(cnt >= 2, F.sqrt(F.greatest(F.sum(spread), F.lit(0.0)) / (cnt - 1))).alias(f"sd__{m}"),
+        ]
+    merged = fanned.groupBy("kind", "cohort", "year").agg(*merged_aggs)
+    long = unpivot_metrics(merged, ["kind", "cohort", "year", "n"], ["mean", "sd"], SCORE_COLUMNS)
+    return _stats_out(with_interval(long), ["kind", "cohort"])
 
 
 def selection_cohorts(selections: DataFrame, profiles: DataFrame) -> DataFrame:
