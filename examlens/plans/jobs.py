@@ -132,6 +132,20 @@ def load_fact_table(spark: SparkSession, base_dir: str, table_path: str | None =
     return store.read_fact_table(spark, path)
 
 
+def load_fact_table_from_folder(
+    spark: SparkSession, folder: str, rules: DataFrame, table_path: str, name_glob: str = "*"
+) -> DataFrame:
+    """The whole load starting from the delivery folder of raw extract files:
+    read and number their lines, parse, recode, replace the stored table and
+    write the skipped-file report beside it. Returns the stored table."""
+    from examlens.sources.files import read_extract_lines
+
+    lines = read_extract_lines(spark, folder, name_glob)
+    store.write_fact_table(recodes.apply_recodes(extracts.ingest_extract_files(lines), rules), table_path)
+    store.write_report(extracts.skipped_files(lines), table_path.rstrip("/") + "_skipped_files")
+    return store.read_fact_table(spark, table_path)
+
+
 def upsert_extract_years(spark: SparkSession, base_dir: str, table_path: str) -> DataFrame:
     """Replace the stored table's partitions of the years present in the
     newly loaded rows (NULL year included) and return the merged table."""
