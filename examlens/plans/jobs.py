@@ -155,13 +155,18 @@ def upsert_extract_years(spark: SparkSession, base_dir: str, table_path: str) ->
 
 def refresh_yearly_stats(spark: SparkSession, base_dir: str, table_path: str, stats_path: str) -> DataFrame:
     """Upsert new extract years into the fact table, then recompute only the
-    replaced years of the stored institution-year statistics table."""
-    new_rows = loaded_rows(spark, base_dir)
-    years = new_rows.select("year").distinct()
-    store.upsert_years(new_rows, table_path)
-    fact = store.read_fact_table(spark, table_path)
-    # Only the replaced years are read back (semi join on the tiny year set).
-    changed = fact.join(years, fact["year"].eqNullSafe(years["year"]), "left_semi")
+    replaced years of the stored institution-year statistics table.
+
+    The replaced years come from the delivered files' names (no parse), so the
+    recomputation reads only those year partitions of the merged table, and
+    the statistics table is rewritten for exactly those years (dynamic
+    partition overwrite). Re-running with the same inputs rewrites the same
+    partitions with the same values.
+    """
+    t = _t(spark, base_dir)
+    years = extracts.loaded_years(t.extract_lines)
+    store.upsert_years(loaded_rows(spark, base_dir), table_path)
+    changed = store.read_fact_table(spark, table_path).where(extracts.year_filter(years))
     stats = trends.institution_yearly_stats(changed)
     stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(stats_path)
     return spark.read.parquet(stats_path).select(
