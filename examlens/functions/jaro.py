@@ -27,8 +27,13 @@ from pyspark.sql import types as T
 DISTANCE_DIGITS = 12
 
 
-def jaro(a: str, b: str) -> float:
-    """Unrounded Jaro distance of two Python strings."""
+def jaro(a: str, b: str, floor_transpositions: bool = False) -> float:
+    """Unrounded Jaro distance of two Python strings.
+
+    `floor_transpositions` counts t as the whole number of transposed pairs
+    (half the mismatches, rounded down), as some database engines do; the
+    default keeps half transpositions.
+    """
     la, lb = len(a), len(b)
     if la == 0 and lb == 0:
         return 0.0
@@ -53,32 +58,48 @@ def jaro(a: str, b: str) -> float:
     if m == 0:
         return 1.0
     b_hits.sort()
-    half_t = sum(1 for k in range(m) if a_hits[k] != b[b_hits[k]]) / 2.0
-    return 1.0 - (m / la + m / lb + (m - half_t) / m) / 3.0
+    mismatches = sum(1 for k in range(m) if a_hits[k] != b[b_hits[k]])
+    t = mismatches // 2 if floor_transpositions else mismatches / 2.0
+    return 1.0 - (m / la + m / lb + (m - t) / m) / 3.0
 
 
-@F.pandas_udf(T.DoubleType())
-def _jaro_udf(a: pd.Series, b: pd.Series) -> pd.Series:
+def _scores(a: pd.Series, b: pd.Series, floor_t: bool) -> pd.Series:
     out = [
-        round(jaro(x, y), DISTANCE_DIGITS) if isinstance(x, str) and isinstance(y, str) else None
+        round(jaro(x, y, floor_t), DISTANCE_DIGITS) if isinstance(x, str) and isinstance(y, str) else None
         for x, y in zip(a, b)
     ]
     return pd.Series(out, dtype="float64")
 
 
+@F.pandas_udf(T.DoubleType())
+def _jaro_udf(a: pd.Series, b: pd.Series) -> pd.Series:
+    return _scores(a, b, False)
+
+
+@F.pandas_udf(T.DoubleType())
+def _jaro_floor_udf(a: pd.Series, b: pd.Series) -> pd.Series:
+    return _scores(a, b, True)
+
+
 # Marked non-deterministic only so that the optimizer keeps the UDF where it
 # is written: otherwise a filter on the distance is pushed below the candidate
 # pruning and de-duplication, and every raw candidate is scored in Python.
-_jaro_pinned = _jaro_udf.asNondeterministic()
+_PINNED = {"half": _jaro_udf.asNondeterministic(), "floor": _jaro_floor_udf.asNondeterministic()}
+
 
+def jaro_distance(a: Column | str, b: Column | str, transpositions: str = "half") -> Column:
+    """Jaro distance from `a` to `b`, rounded to 12 places; NULL if either is NULL.
 
-def jaro_distance(a: Column | str, b: Column | str) -> Column:
-    """Jaro distance from `a` to `b`, rounded to 12 places; NULL if either is NULL."""
+    `transpositions="half"` (default) counts half transpositions;
+    `"floor"` rounds the transposition count down.
+    """
+    if transpositions not in _PINNED:
+        raise ValueError("transpositions must be 'half' or 'floor'")
     a = F.col(a) if isinstance(a, str) else a
     b = F.col(b) if isinstance(b, str) else b
-    return _jaro_pinned(a, b)
+    return _PINNED[transpositions](a, b)
 
 
-def with_jaro_distance(df: DataFrame, a: str, b: str, out: str = "distance") -> DataFrame:
+def with_jaro_distance(df: DataFrame, a: str, b: str, out: str = "distance", transpositions: str = "half") -> DataFrame:
     """Add the rounded Jaro distance from column `a` to column `b`."""
-    return df.withColumn(out, jaro_distance(a, b))
+    return df.withColumn(out, jaro_distance(a, b, transpositions))

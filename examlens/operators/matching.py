@@ -36,6 +36,8 @@ from examlens.schema import check_metric
 
 MAX_DISTANCE = 0.25
 _EPS = 1e-9
+# Vertex count up to which connected-component label tables are broadcast.
+MAX_BROADCAST_VERTICES = 1_000_000
 
 
 def _overlap_ratio(max_distance: float) -> float:
@@ -75,14 +77,19 @@ def _token_profiles(names: DataFrame, ratio: float) -> DataFrame:
 
 
 def similar_name_pairs(
-    names_a: DataFrame, names_b: DataFrame, max_distance: float = MAX_DISTANCE, include_equal: bool = True
+    names_a: DataFrame,
+    names_b: DataFrame,
+    max_distance: float = MAX_DISTANCE,
+    include_equal: bool = True,
+    transpositions: str = "half",
 ) -> DataFrame:
     """Every (a, b) with a from `names_a.name`, b from `names_b.name` and
     rounded Jaro distance from a to b at most `max_distance`.
 
     Both inputs are single-column DataFrames of names; duplicates are ignored.
     Two empty names are at distance 0. With `include_equal=False` pairs of
-    equal names are left out.
+    equal names are left out. `transpositions` is passed to `jaro_distance`;
+    the pruning bound holds for both modes (it assumes no transpositions).
     """
     r = _overlap_ratio(max_distance)
     min_len_ratio = 1.0 - 3.0 * max_distance
@@ -120,7 +127,7 @@ def similar_name_pairs(
     # Exact multiset-overlap bound (tokens are distinct per name) before the UDF.
     c = F.size(F.array_intersect("ta", "tb"))
     pruned = cands.where(c / F.size("ta") + c / F.size("tb") >= F.lit(2.0 - 3.0 * max_distance) - _EPS)
-    scored = pruned.select("a", "b", jaro_distance(F.col("a"), F.col("b")).alias("distance")).where(
+    scored = pruned.select("a", "b", jaro_distance(F.col("a"), F.col("b"), transpositions).alias("distance")).where(
         F.col("distance") <= max_distance
     )
     if include_equal:
@@ -141,6 +148,7 @@ def fuzzy_best_join(
     left_id: list[str],
     by: list[str] | None = None,
     max_distance: float = MAX_DISTANCE,
+    transpositions: str = "half",
 ) -> DataFrame:
     """Pair each left row with its nearest right row by Jaro distance.
 
@@ -155,7 +163,8 @@ def fuzzy_best_join(
     lk = left.where(F.col(left_on).isNotNull()).withColumn("_lkey", name_key(left_on))
     rk = right.where(F.col(right_on).isNotNull()).withColumn("_rkey", name_key(right_on))
     pairs = similar_name_pairs(
-        lk.select(F.col("_lkey").alias("name")), rk.select(F.col("_rkey").alias("name")), max_distance
+        lk.select(F.col("_lkey").alias("name")), rk.select(F.col("_rkey").alias("name")), max_distance,
+        transpositions=transpositions,
     ).withColumnRenamed("a", "_lkey").withColumnRenamed("b", "_rkey")
     joined = lk.join(pairs, "_lkey").join(rk, by + ["_rkey"])
     w = Window.partitionBy(*(by + left_id)).orderBy("distance", "_rkey", right_on)
@@ -175,6 +184,7 @@ def compare_programs(
     more_than: int = PROGRAM_MIN_EXCLUSIVE,
     max_distance: float = MAX_DISTANCE,
     k: int = TOP_PROGRAMS,
+    transpositions: str = "half",
 ) -> DataFrame:
     """Line up an institution's programs with the peer's nearest-named ones
     and compare their rounded means; the `k` best by the institution's mean."""
@@ -185,7 +195,9 @@ def compare_programs(
     right = institution_program_groups(facts, metric, peer, more_than).select(
         F.col("program").alias("matched_program"), F.col("mean").alias("mean_b")
     )
-    best = fuzzy_best_join(left, right, "program", "matched_program", ["program"], max_distance=max_distance)
+    best = fuzzy_best_join(
+        left, right, "program", "matched_program", ["program"], max_distance=max_distance, transpositions=transpositions
+    )
     return _top_matches(best, k, []).select(
         "position", "program", "matched_program", "distance", "mean_a", "mean_b"
     )
@@ -341,16 +353,23 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = und.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = vertices.select("v").distinct().withColumn("label", F.col("v")).checkpoint()
+    # Label lookups are broadcast while the vertex count is known to be small;
+    # larger graphs use shuffle joins.
+    small = labels.count() <= MAX_BROADCAST_VERTICES
+
+    def lookup(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     for _ in range(max_rounds):
         nbr = (
-            und.join(labels.select(F.col("v").alias("dst"), F.col("label").alias("nlabel")), "dst")
+            und.join(lookup(labels.select(F.col("v").alias("dst"), F.col("label").alias("nlabel"))), "dst")
             .groupBy(F.col("src").alias("v"))
             .agg(F.min("nlabel").alias("nlabel"))
         )
         step = labels.join(nbr, "v", "left").select(
             "v", F.col("label").alias("old"), F.least("label", F.coalesce("nlabel", "label")).alias("new")
         )
-        hop = step.select(F.col("v").alias("new"), F.col("new").alias("hop"))
+        hop = lookup(step.select(F.col("v").alias("new"), F.col("new").alias("hop")))
         labels = (
             step.join(hop, "new", "left")
             .select("v", "old", F.least("new", F.coalesce("hop", "new")).alias("label"))

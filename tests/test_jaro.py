@@ -55,3 +55,21 @@ def test_fixture_distances(spark):
 @given(st.text(alphabet="ABCÉ ñ", max_size=14), st.text(alphabet="ABCÉ ñ", max_size=14))
 def test_helper_equals_model(a, b):
     assert abs(jaro(a, b) - model(a, b)) < 1e-12
+
+
+def test_floor_mode_matches_duckdb_on_ascii(spark):
+    import random
+
+    import duckdb
+
+    rnd = random.Random(11)
+    pairs = [
+        ("".join(rnd.choice("ABCDE ") for _ in range(rnd.randint(1, 12))), "".join(rnd.choice("ABCDE ") for _ in range(rnd.randint(1, 12))))
+        for _ in range(400)
+    ] + [("ABCVWXYZ", "CABVWXYZ"), ("MARTHA", "MARHTA")]
+    con = duckdb.connect()
+    want = {(a, b): round(1 - con.execute("select jaro_similarity(?, ?)", [a, b]).fetchone()[0], 9) for a, b in pairs}
+    df = spark.createDataFrame(pairs, "a string, b string")
+    got = {(r.a, r.b): round(r.distance, 9) for r in with_jaro_distance(df, "a", "b", transpositions="floor").collect()}
+    assert got == want
+    assert round(jaro("ABCVWXYZ", "CABVWXYZ", floor_transpositions=True), 6) == 0.041667
