@@ -66,7 +66,7 @@ def approx_popular_programs(facts: DataFrame, k: int = 20) -> DataFrame:
     """The `k` program spellings with the most takers per year.
 
     Counts are exact (a partial aggregation per distinct key, which is far
-    smaller than the rows), which satisfies the approximate contract.
+    smaller than the rows), so they are within any approximation bound.
     """
     keyed = facts.where(F.col("program").isNotNull() & F.col("year").isNotNull()).select(
         "year", name_key("program").alias("program_key")

@@ -1,3 +1,5 @@
+"""Text keys, labels, titles and predicates. Names are made up for the tests."""
+
 from __future__ import annotations
 
 from pyspark.sql import functions as F

@@ -1,4 +1,5 @@
-"""Cohort trends, KPIs and envelopes on a small hand-checked fact table."""
+"""Cohort trends, KPIs and envelopes on a small made-up fact table with
+hand-checked expected values."""
 
 from __future__ import annotations
 
