@@ -121,14 +121,27 @@ def loaded_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return recodes.apply_recodes(extracts.ingest_extract_files(t.extract_lines), t.recode_rules)
 
 
-def load_fact_table(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
-    """Parse all extract files, apply the recodes, replace the stored fact
-    table at `table_path` (partitioned by year) and write the skipped-file
-    report beside it. Returns the stored table."""
+def write_load_reports(lines: DataFrame, rules: DataFrame, table_path: str) -> None:
+    """Reports kept beside a loaded table: skipped files, quarantined lines
+    and the per-rule recode audit (each a small table, rewritten per load)."""
+    base = table_path.rstrip("/")
+    store.write_report(extracts.skipped_files(lines), base + "_skipped_files")
+    store.write_report(extracts.quarantine_bad_lines(lines), base + "_quarantine")
+    store.write_report(recodes.recode_audit(extracts.ingest_extract_files(lines), rules), base + "_recode_audit")
+
+
+def load_fact_table(
+    spark: SparkSession, base_dir: str, table_path: str | None = None, reports: bool = True
+) -> DataFrame:
+    """Parse all extract files, apply the recodes and replace the stored fact
+    table at `table_path` (partitioned by year); with `reports`, write the
+    skipped-file, quarantine and recode-audit reports beside it. Returns the
+    stored table."""
     t = _t(spark, base_dir)
     path = table_path or scratch_path(spark, "fact_table")
     store.write_fact_table(loaded_rows(spark, base_dir), path)
-    store.write_report(extracts.skipped_files(t.extract_lines), path.rstrip("/") + "_skipped_files")
+    if reports:
+        write_load_reports(t.extract_lines, t.recode_rules, path)
     return store.read_fact_table(spark, path)
 
 
@@ -142,7 +155,7 @@ def load_fact_table_from_folder(
 
     lines = read_extract_lines(spark, folder, name_glob)
     store.write_fact_table(recodes.apply_recodes(extracts.ingest_extract_files(lines), rules), table_path)
-    store.write_report(extracts.skipped_files(lines), table_path.rstrip("/") + "_skipped_files")
+    write_load_reports(lines, rules, table_path)
     return store.read_fact_table(spark, table_path)
 
 

@@ -56,3 +56,16 @@ def test_load_from_folder(spark):
     table = jobs.load_fact_table_from_folder(spark, folder, rules, os.path.join(root, "facts"))
     rows = table.collect()
     assert len(rows) == 5 and {r.institution for r in rows} == {"UNI A-PORT"} and {r.year for r in rows} == {2020}
+
+
+def test_load_writes_reports_beside_table(spark, sf0001):
+    from examlens.plans import jobs
+
+    table = os.path.join(tempfile.mkdtemp(prefix="examlens-load-"), "facts")
+    loaded = jobs.load_fact_table(spark, sf0001, table)
+    assert loaded.count() > 0
+    for suffix in ("_skipped_files", "_quarantine", "_recode_audit"):
+        assert os.path.isdir(table + suffix)
+    audit = spark.read.parquet(table + "_recode_audit")
+    rules = spark.read.parquet(os.path.join(sf0001, "recode_rules.parquet"))
+    assert audit.count() == rules.count()
