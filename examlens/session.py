@@ -12,8 +12,29 @@ from pyspark.sql import SparkSession
 _SHIPPED_KEY = "examlens.shipped"
 
 
-def build_session(master: str | None = None, app_name: str = "examlens", **conf: str) -> SparkSession:
-    """A session with adaptive execution on, UTC timestamps and no web UI."""
+# Settings for large clusters. Shuffles start with many partitions and
+# adaptive execution coalesces them to ~128 MiB each at run time, splits
+# skewed join partitions, and turns joins into broadcasts when a side is
+# measured small. Streaming state (request ids seen) lives in RocksDB.
+SCALE_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def build_session(
+    master: str | None = None, app_name: str = "examlens", at_scale: bool = False, **conf: str
+) -> SparkSession:
+    """A session with adaptive execution on, UTC timestamps and no web UI.
+
+    `at_scale=True` adds `SCALE_CONF`; explicit `conf` entries win.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -26,6 +47,8 @@ def build_session(master: str | None = None, app_name: str = "examlens", **conf:
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
     }
+    if at_scale:
+        defaults.update(SCALE_CONF)
     defaults.update(conf)
     for k, v in defaults.items():
         builder = builder.config(k, v)

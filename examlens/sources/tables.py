@@ -32,7 +32,9 @@ def spread(df: DataFrame) -> DataFrame:
     redistributed round-robin; inputs already split at least that finely (any
     large table) are returned unchanged, so no shuffle is added at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (e.g. Spark Connect)
+        return df
+    return df.repartition(target) if splits < target else df
