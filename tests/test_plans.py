@@ -51,3 +51,33 @@ def test_partial_aggregation_before_shuffle(spark, sf001):
     facts = Tables(spark, sf001).exam_scores
     p = plan(rankings.rank_institutions_all_years(facts))
     assert "HashAggregate" in p and "partial_avg" in p
+
+
+def test_ingest_broadcasts_headers_not_lines(spark, sf001):
+    from examlens.sources import extracts
+
+    lines = Tables(spark, sf001).extract_lines
+    p = final_plan(extracts.ingest_extract_files(lines))
+    # The broadcast side carries the header positions, never the parsed fields.
+    for block in p.split("BroadcastExchange")[1:]:
+        head = block.split("+- BroadcastHashJoin")[0]
+        assert "regexp_extract_all" not in head
+    assert "BroadcastHashJoin" in p
+
+
+def test_jaro_scored_once_after_pruning(spark, sf001):
+    from examlens.operators import matching
+
+    facts = Tables(spark, sf001).exam_scores
+    p = final_plan(matching.fuzzy_program_join(facts))
+    assert p.count("ArrowEvalPython") == 1
+    udf_at = p.index("ArrowEvalPython")
+    assert "array_intersect" in p[udf_at:]  # the overlap bound is applied below the UDF
+
+
+def test_scope_rankings_aggregate_before_fan_out(spark, sf001):
+    t = Tables(spark, sf001)
+    p = plan(rankings.rank_programs_all_scopes(t.exam_scores, t.scope_departments))
+    scan_at = p.index("exam_scores.parquet")
+    partial = p.rfind("partial_sum", 0, scan_at)
+    assert partial != -1
