@@ -234,9 +234,11 @@ def compare_programs_for_selections(
     more_than: int = PROGRAM_MIN_EXCLUSIVE,
     max_distance: float = MAX_DISTANCE,
     k: int = TOP_PROGRAMS,
+    means: DataFrame | None = None,
 ) -> DataFrame:
     """`compare_programs` for a batch of selections (selection_id, metric,
-    institution, peer) in one job.
+    institution, peer) in one job. `means` may pass an already computed
+    `program_means` table (with the same `more_than`).
 
     Which programs qualify (more than `more_than` rows) does not depend on the
     metric, so matching runs once per distinct (institution, peer) pair and
@@ -245,7 +247,7 @@ def compare_programs_for_selections(
     checkpoint_root(facts.sparkSession)
     # Both inputs are small aggregates read by several branches below; cut
     # their lineage once instead of re-running the fact scan per branch.
-    means = program_means(facts, more_than).checkpoint()
+    means = (means if means is not None else program_means(facts, more_than)).checkpoint()
     selections = selections.checkpoint()
     programs = means.select("institution", "program").distinct()
     pairs = selections.select("institution", "peer").distinct()

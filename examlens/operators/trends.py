@@ -176,11 +176,21 @@ def selection_cohorts(selections: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def cohort_trends(facts: DataFrame, regions: DataFrame, selections: DataFrame) -> DataFrame:
-    """Trend rows (role, label, year, stats) for every selection at once."""
-    profiles = institution_profiles(facts, regions)
+def cohort_trends(
+    facts: DataFrame,
+    regions: DataFrame,
+    selections: DataFrame,
+    profiles: DataFrame | None = None,
+    stats: DataFrame | None = None,
+) -> DataFrame:
+    """Trend rows (role, label, year, stats) for every selection at once.
+
+    `profiles` and `stats` may be passed when already computed
+    (`institution_profiles`, `cohort_stats`) to avoid reading the facts again.
+    """
+    profiles = profiles if profiles is not None else institution_profiles(facts, regions)
     wanted = selection_cohorts(selections, profiles)
-    stats = cohort_stats(facts, regions)
+    stats = stats if stats is not None else cohort_stats(facts, regions)
     joined = wanted.join(
         stats,
         (wanted["kind"] == stats["kind"])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from examlens.functions.patterns import contains_pattern, is_valid_regex, regex_flag
 from examlens.functions.stats import round_half_away
 from examlens.functions.text import short_label, title_case
-from examlens.operators.dimensions import latest_year
+from examlens.operators.dimensions import institution_profiles, latest_year
 from examlens.operators.matching import comparison_long, compare_programs_for_selections
 from examlens.operators.programs import program_means
 from examlens.operators.rankings import (
@@ -27,24 +27,100 @@ from examlens.operators.rankings import (
     offering_sums_by_department,
     rank_institutions_all_years,
 )
-from examlens.operators.trends import cohort_trends, kpis_by_selection
+from examlens.operators.trends import cohort_stats, cohort_trends, kpis_by_selection
 from examlens.schema import SCORE_COLUMNS
 
 VIEWS = ["trend", "programs", "institution_ranking", "program_ranking"]
 
 
+class AnswerTables:
+    """The aggregates every request view is answered from.
+
+    Each is derived lazily from the fact table. In one batch job they are
+    just parts of one plan. With `materialize=True` each table is
+    checkpointed to the shared checkpoint folder the first time it is used
+    (and the latest year becomes a constant), so a long-running consumer such
+    as the request stream reads the facts once per table, not once per
+    micro-batch. All of them are small: one row per institution, program,
+    offering or cohort group, never per student.
+    """
+
+    def __init__(self, facts: DataFrame, regions: DataFrame | None, scopes: DataFrame, materialize: bool = False):
+        self.facts = facts
+        self.regions = regions
+        self.scopes = scopes
+        self.materialize = materialize
+        self._tables: dict[str, DataFrame] = {}
+        self._latest: Column | None = None
+
+    def _get(self, name: str, build) -> DataFrame:
+        if name not in self._tables:
+            df = build()
+            self._tables[name] = df.checkpoint() if self.materialize else df
+        return self._tables[name]
+
+    @property
+    def institutions(self) -> DataFrame:
+        return self._get(
+            "institutions",
+            lambda: self.facts.select(F.col("institution").alias("_inst")).where(F.col("_inst").isNotNull()).distinct(),
+        )
+
+    @property
+    def years(self) -> DataFrame:
+        return self._get(
+            "years", lambda: self.facts.select(F.col("year").alias("_year")).where(F.col("_year").isNotNull()).distinct()
+        )
+
+    @property
+    def latest(self) -> Column:
+        if self._latest is None:
+            if self.materialize:
+                self._latest = F.lit(self.years.agg(F.max("_year")).collect()[0][0]).cast("int")
+            else:
+                self._latest = latest_year(self.facts)
+        return self._latest
+
+    @property
+    def ranks(self) -> DataFrame:
+        return self._get("ranks", lambda: rank_institutions_all_years(self.facts))
+
+    @property
+    def program_means(self) -> DataFrame:
+        return self._get("program_means", lambda: program_means(self.facts))
+
+    @property
+    def offering_sums(self) -> DataFrame:
+        return self._get("offering_sums", lambda: offering_sums_by_department(self.facts, SCORE_COLUMNS))
+
+    @property
+    def profiles(self) -> DataFrame:
+        return self._get("profiles", lambda: institution_profiles(self.facts, self.regions))
+
+    @property
+    def cohort_stats(self) -> DataFrame:
+        return self._get("cohort_stats", lambda: cohort_stats(self.facts, self.regions))
+
+
+def _tables(facts: DataFrame, scopes: DataFrame, regions: DataFrame | None, tables: AnswerTables | None) -> AnswerTables:
+    return tables if tables is not None else AnswerTables(facts, regions, scopes)
+
+
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id (repeated deliveries are identical copies)."""
     return requests.dropDuplicates(["request_id"])
 
 
-def validate_requests(requests: DataFrame, facts: DataFrame, scopes: DataFrame) -> DataFrame:
+def validate_requests(
+    requests: DataFrame, facts: DataFrame, scopes: DataFrame, tables: AnswerTables | None = None
+) -> DataFrame:
     """All request columns plus `status` (`ok`/`rejected`) and the first failing
     `reason`: bad_view, bad_metric, unknown_institution, unknown_peer,
     no_data_year, unknown_scope or bad_highlight."""
+    t = _tables(facts, scopes, None, tables)
     reqs = distinct_requests(requests)
-    insts = facts.select(F.col("institution").alias("_inst")).where(F.col("_inst").isNotNull()).distinct()
-    years = facts.select(F.col("year").alias("_year")).where(F.col("_year").isNotNull()).distinct()
+    insts = t.institutions
+    years = t.years
     scope_names = scopes.select(F.col("scope").alias("_scope")).distinct()
     known_i = insts.withColumn("_i_ok", F.lit(True))
     known_p = insts.select(F.col("_inst").alias("_pinst")).withColumn("_p_ok", F.lit(True))
@@ -73,25 +149,34 @@ def validate_requests(requests: DataFrame, facts: DataFrame, scopes: DataFrame)
     )
 
 
-def request_validation(requests: DataFrame, facts: DataFrame, scopes: DataFrame) -> DataFrame:
+def request_validation(
+    requests: DataFrame, facts: DataFrame, scopes: DataFrame, tables: AnswerTables | None = None
+) -> DataFrame:
     """Validation result per distinct request: request_id, view, status, reason."""
-    return validate_requests(requests, facts, scopes).select("request_id", "view", "status", "reason")
+    return validate_requests(requests, facts, scopes, tables).select("request_id", "view", "status", "reason")
 
 
-def valid_requests(requests: DataFrame, facts: DataFrame, scopes: DataFrame, view: str) -> DataFrame:
-    return validate_requests(requests, facts, scopes).where((F.col("status") == "ok") & (F.col("view") == view))
+def valid_requests(
+    requests: DataFrame, facts: DataFrame, scopes: DataFrame, view: str, tables: AnswerTables | None = None
+) -> DataFrame:
+    return validate_requests(requests, facts, scopes, tables).where(
+        (F.col("status") == "ok") & (F.col("view") == view)
+    )
 
 
 def _label() -> Column:
     return F.concat(F.lit("#"), F.col("position").cast("string"), F.lit(" - "), F.col("institution"))
 
 
-def rankings_for_requests(requests: DataFrame, facts: DataFrame, scopes: DataFrame) -> DataFrame:
+def rankings_for_requests(
+    requests: DataFrame, facts: DataFrame, scopes: DataFrame, tables: AnswerTables | None = None
+) -> DataFrame:
     """Institution league tables for every valid institution-ranking request."""
-    reqs = valid_requests(requests, facts, scopes, "institution_ranking").select(
-        "request_id", "metric", F.coalesce(F.col("year"), latest_year(facts)).alias("year"), "highlight"
+    t = _tables(facts, scopes, None, tables)
+    reqs = valid_requests(requests, facts, scopes, "institution_ranking", t).select(
+        "request_id", "metric", F.coalesce(F.col("year"), t.latest).alias("year"), "highlight"
     )
-    ranks = rank_institutions_all_years(facts)
+    ranks = t.ranks
     combos = reqs.select("metric", "year", "highlight").distinct()
     top = combos.join(ranks.where(F.col("position") <= TOP_INSTITUTIONS), ["metric", "year"])
     below = combos.where(F.col("highlight").isNotNull()).join(
@@ -120,23 +205,26 @@ def _metric_pick(prefix: str) -> Column:
     return F.coalesce(*[F.when(F.col("metric") == m, F.col(f"{prefix}__{m}")) for m in SCORE_COLUMNS])
 
 
-def program_rankings_for_requests(requests: DataFrame, facts: DataFrame, scopes: DataFrame) -> DataFrame:
+def program_rankings_for_requests(
+    requests: DataFrame, facts: DataFrame, scopes: DataFrame, tables: AnswerTables | None = None
+) -> DataFrame:
     """Top offerings for every valid program-ranking request.
 
     Offerings are reduced once to sums per (year, department, program,
     institution) for all metrics; each distinct (metric, search, year,
     scope) combination filters and merges those sums.
     """
-    reqs = valid_requests(requests, facts, scopes, "program_ranking").select(
+    t = _tables(facts, scopes, None, tables)
+    reqs = valid_requests(requests, facts, scopes, "program_ranking", t).select(
         "request_id",
         "metric",
         F.coalesce(F.col("search"), F.lit("")).alias("search"),
-        F.coalesce(F.col("year"), latest_year(facts)).alias("year"),
+        F.coalesce(F.col("year"), t.latest).alias("year"),
         "scope",
         "highlight",
     )
     combos = reqs.select("metric", "search", "year", "scope").distinct()
-    sums = offering_sums_by_department(facts, SCORE_COLUMNS)
+    sums = t.offering_sums
     national = combos.where(F.col("scope").isNull()).join(sums, "year")
     scoped = (
         combos.where(F.col("scope").isNotNull())
@@ -171,56 +259,76 @@ def program_rankings_for_requests(requests: DataFrame, facts: DataFrame, scopes:
     )
 
 
-def top_programs_for_requests(requests: DataFrame, facts: DataFrame, scopes: DataFrame) -> DataFrame:
+def top_programs_for_requests(
+    requests: DataFrame, facts: DataFrame, scopes: DataFrame, tables: AnswerTables | None = None
+) -> DataFrame:
     """An institution's top ten programs for every valid request without a peer."""
-    reqs = valid_requests(requests, facts, scopes, "programs").where(F.col("peer").isNull()).select(
+    t = _tables(facts, scopes, None, tables)
+    reqs = valid_requests(requests, facts, scopes, "programs", t).where(F.col("peer").isNull()).select(
         "request_id", "metric", "institution"
     )
-    top = program_means(facts).where(F.col("position") <= 10)
+    top = t.program_means.where(F.col("position") <= 10)
     return reqs.join(top, ["institution", "metric"]).select(
         "request_id", "institution", "position", "program", title_case("program").alias("title"), "mean", "n"
     )
 
 
-def _peer_selections(requests: DataFrame, facts: DataFrame, scopes: DataFrame) -> DataFrame:
-    return valid_requests(requests, facts, scopes, "programs").where(F.col("peer").isNotNull()).select(
+def _peer_selections(requests: DataFrame, facts: DataFrame, scopes: DataFrame, tables: AnswerTables | None) -> DataFrame:
+    return valid_requests(requests, facts, scopes, "programs", tables).where(F.col("peer").isNotNull()).select(
         F.col("request_id").alias("selection_id"), "metric", "institution", "peer"
     )
 
 
-def compare_programs_for_requests(requests: DataFrame, facts: DataFrame, scopes: DataFrame) -> DataFrame:
+def _compare(requests: DataFrame, facts: DataFrame, scopes: DataFrame, tables: AnswerTables | None) -> DataFrame:
+    t = _tables(facts, scopes, None, tables)
+    sel = _peer_selections(requests, facts, scopes, t)
+    return compare_programs_for_selections(facts, sel, means=t.program_means)
+
+
+def compare_programs_for_requests(
+    requests: DataFrame, facts: DataFrame, scopes: DataFrame, tables: AnswerTables | None = None
+) -> DataFrame:
     """The fuzzy program comparison for every valid request with a peer."""
-    sel = _peer_selections(requests, facts, scopes)
-    res = compare_programs_for_selections(facts, sel)
+    res = _compare(requests, facts, scopes, tables)
     return res.select(
         F.col("selection_id").alias("request_id"), "position", "program", "matched_program", "distance",
         "mean_a", "mean_b",
     )
 
 
-def comparison_long_for_requests(requests: DataFrame, facts: DataFrame, scopes: DataFrame) -> DataFrame:
+def comparison_long_for_requests(
+    requests: DataFrame, facts: DataFrame, scopes: DataFrame, tables: AnswerTables | None = None
+) -> DataFrame:
     """The long-form comparison for every valid request with a peer."""
-    sel = _peer_selections(requests, facts, scopes)
-    res = compare_programs_for_selections(facts, sel).withColumn("_la", short_label("institution")).withColumn(
+    res = _compare(requests, facts, scopes, tables).withColumn("_la", short_label("institution")).withColumn(
         "_lb", short_label("peer")
     )
     return comparison_long(res.withColumnRenamed("selection_id", "request_id"), "_la", "_lb", ["request_id"])
 
 
-def _trend_selections(requests: DataFrame, facts: DataFrame, scopes: DataFrame) -> DataFrame:
-    return valid_requests(requests, facts, scopes, "trend").select(
+def _trend_selections(requests: DataFrame, facts: DataFrame, scopes: DataFrame, tables: AnswerTables) -> DataFrame:
+    return valid_requests(requests, facts, scopes, "trend", tables).select(
         F.col("request_id").alias("selection_id"), "metric", "institution", "peer"
     )
 
 
-def trends_for_requests(requests: DataFrame, facts: DataFrame, regions: DataFrame, scopes: DataFrame) -> DataFrame:
+def _trends(requests, facts, regions, scopes, tables):
+    t = _tables(facts, scopes, regions, tables)
+    sel = _trend_selections(requests, facts, scopes, t)
+    return sel, cohort_trends(facts, regions, sel, profiles=t.profiles, stats=t.cohort_stats)
+
+
+def trends_for_requests(
+    requests: DataFrame, facts: DataFrame, regions: DataFrame, scopes: DataFrame, tables: AnswerTables | None = None
+) -> DataFrame:
     """The cohort trend of every valid trend request."""
-    sel = _trend_selections(requests, facts, scopes)
-    return cohort_trends(facts, regions, sel).withColumnRenamed("selection_id", "request_id")
+    _sel, trends = _trends(requests, facts, regions, scopes, tables)
+    return trends.withColumnRenamed("selection_id", "request_id")
 
 
-def kpis_for_requests(requests: DataFrame, facts: DataFrame, regions: DataFrame, scopes: DataFrame) -> DataFrame:
+def kpis_for_requests(
+    requests: DataFrame, facts: DataFrame, regions: DataFrame, scopes: DataFrame, tables: AnswerTables | None = None
+) -> DataFrame:
     """KPIs and value envelope of every valid trend request."""
-    sel = _trend_selections(requests, facts, scopes)
-    trends = cohort_trends(facts, regions, sel)
+    sel, trends = _trends(requests, facts, regions, scopes, tables)
     return kpis_by_selection(sel, trends).withColumnRenamed("selection_id", "request_id")

@@ -90,20 +90,24 @@ class RequestAnswerer:
         self.scopes = scopes
         self.answers_path = answers_path
         self.ledger_path = answers_path.rstrip("/") + "_ledger"
+        # Aggregates the views are answered from, materialised once on first
+        # use, so a micro-batch never rescans the fact table.
+        self.tables = plans.AnswerTables(facts, regions, scopes, materialize=True)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         seen = read_batches(spark, self.ledger_path, "request_id long", before=batch_id).select("request_id")
         fresh = plans.distinct_requests(batch).join(seen, "request_id", "left_anti").persist()
-        status = plans.validate_requests(fresh, self.facts, self.scopes).select("request_id", "view", "status", "reason")
+        t = self.tables
+        status = plans.validate_requests(fresh, self.facts, self.scopes, t).select("request_id", "view", "status", "reason")
         f, r, s = self.facts, self.regions, self.scopes
         parts = {
-            "trend": plans.trends_for_requests(fresh, f, r, s),
-            "programs": plans.top_programs_for_requests(fresh, f, s).unionByName(
-                plans.compare_programs_for_requests(fresh, f, s), allowMissingColumns=True
+            "trend": plans.trends_for_requests(fresh, f, r, s, t),
+            "programs": plans.top_programs_for_requests(fresh, f, s, t).unionByName(
+                plans.compare_programs_for_requests(fresh, f, s, t), allowMissingColumns=True
             ),
-            "institution_ranking": plans.rankings_for_requests(fresh, f, s),
-            "program_ranking": plans.program_rankings_for_requests(fresh, f, s),
+            "institution_ranking": plans.rankings_for_requests(fresh, f, s, t),
+            "program_ranking": plans.program_rankings_for_requests(fresh, f, s, t),
         }
         payloads = None
         for _view, df in parts.items():
