@@ -2,7 +2,7 @@
 
 Each statement reads the tables as views named after them and uses the
 dashboard defaults of `examlens.plans.defaults`. The statements live in
-`.sql` files beside the operators and sources they describe.
+`.sql` files beside the code they describe.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 
 _PACKAGE = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-_SQL_DIRS = [os.path.join(_PACKAGE, sub, "sql") for sub in ("operators", "sources")]
+_SQL_DIRS = [os.path.join(_PACKAGE, sub, "sql") for sub in ("operators", "sources", "plans")]
 
 
 def _load() -> dict[str, str]:
