@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 
 from examlens.functions.stats import all_or_null, round_half_even, with_interval
 from examlens.operators.aggregates import metric_moments, unpivot_metrics
-from examlens.operators.dimensions import institution_profiles
+from examlens.functions.text import name_key, short_label
 from examlens.schema import SCORE_COLUMNS, check_metric
+from examlens.session import checkpoint_root
 
 STAT_COLUMNS = ["mean", "sd", "n", "se", "ci_low", "ci_high"]
 
@@ -77,20 +78,12 @@ def region_yearly_stats(facts: DataFrame, regions: DataFrame) -> DataFrame:
     return _stats_out(stats, ["region"])
 
 
-def cohort_stats(facts: DataFrame, regions: DataFrame) -> DataFrame:
-    """Statistics of every cohort kind from one scan and one shuffle.
-
-    Columns: kind (`institution`, `region`, `national`), cohort (the
-    institution or region name; NULL for the nation), metric, year, mean, sd,
-    n, se, ci_low, ci_high.
-
-    Rows are reduced once to mergeable moments per (institution, region,
-    year): rows, and per metric the non-NULL count, the exact sum and the sum
-    of squared deviations (M2). Only those small groups are fanned out to the
-    three cohort levels, where moments merge by Chan et al.:
-    M2 = sum(M2_i + cnt_i * (mean_i - mean)^2). Means stay sum / count.
-    """
-    tagged = _with_raw_region(facts, regions)
+def cohort_base(facts: DataFrame) -> DataFrame:
+    """Mergeable moments per (institution, raw department, year): rows, and per
+    metric the non-NULL count, the exact sum and the sum of squared deviations
+    (M2). One scan with partial aggregation; the result has one row per
+    institution, department spelling and year, and feeds both the institution
+    profiles and every cohort's statistics."""
     aggs = [F.count(F.lit(1)).alias("n")]
     for m in SCORE_COLUMNS:
         aggs += [
@@ -98,7 +91,40 @@ def cohort_stats(facts: DataFrame, regions: DataFrame) -> DataFrame:
             F.sum(m).alias(f"sum__{m}"),
             (F.var_pop(m) * F.count(m)).alias(f"m2__{m}"),
         ]
-    base = tagged.groupBy("institution", F.col("_region").alias("region"), "year").agg(*aggs)
+    return facts.groupBy("institution", "department", "year").agg(*aggs)
+
+
+def profiles_from_base(base: DataFrame, regions: DataFrame) -> DataFrame:
+    """`institution_profiles` computed from `cohort_base` instead of the facts."""
+    counts = (
+        base.where(F.col("institution").isNotNull())
+        .groupBy("institution", "department")
+        .agg(F.sum("n").alias("rows"))
+    )
+    order = F.when(
+        F.col("department").isNotNull(), F.struct((-F.col("rows")).alias("r"), F.col("department").alias("d"))
+    )
+    homes = counts.groupBy("institution").agg(F.min_by("department", order).alias("department"))
+    region_map = regions.select(F.col("department").alias("region_key"), "region")
+    return (
+        homes.withColumn("region_key", name_key("department"))
+        .join(region_map, "region_key", "left")
+        .select("institution", short_label("institution").alias("short_label"), "department", "region")
+    )
+
+
+def stats_from_base(base: DataFrame, regions: DataFrame) -> DataFrame:
+    """Every cohort's statistics from `cohort_base`.
+
+    Moments are fanned out to the three cohort levels (institution, the
+    region whose department list holds the raw department, nation) and merged
+    by Chan et al.: M2 = sum(M2_i + cnt_i * (mean_i - mean)^2); means stay
+    sum / count.
+    """
+    region_of = regions.select(F.col("department").alias("_raw_department"), F.col("region"))
+    with_region = base.join(region_of, base["department"] == region_of["_raw_department"], "left").drop(
+        "_raw_department"
+    )
     tags = F.filter(
         F.array(
             F.struct(F.lit("institution").alias("kind"), F.col("institution").alias("cohort"), F.lit(True).alias("on")),
@@ -107,7 +133,7 @@ def cohort_stats(facts: DataFrame, regions: DataFrame) -> DataFrame:
         ),
         lambda t: t["on"],
     )
-    fanned = base.select("*", F.explode(tags).alias("tag")).select(
+    fanned = with_region.select("*", F.explode(tags).alias("tag")).select(
         "*", F.col("tag.kind").alias("kind"), F.col("tag.cohort").alias("cohort")
     ).drop("tag")
     w = Window.partitionBy("kind", "cohort", "year")
@@ -130,6 +156,16 @@ def cohort_stats(facts: DataFrame, regions: DataFrame) -> DataFrame:
     return _stats_out(with_interval(long), ["kind", "cohort"])
 
 
+def cohort_stats(facts: DataFrame, regions: DataFrame) -> DataFrame:
+    """Statistics of every cohort kind from one scan and one shuffle.
+
+    Columns: kind (`institution`, `region`, `national`), cohort (the
+    institution or region name; NULL for the nation), metric, year, mean, sd,
+    n, se, ci_low, ci_high.
+    """
+    return stats_from_base(cohort_base(facts), regions)
+
+
 def selection_cohorts(selections: DataFrame, profiles: DataFrame) -> DataFrame:
     """The cohorts each selection asks for, with their legend labels.
 
@@ -188,9 +224,15 @@ def cohort_trends(
     `profiles` and `stats` may be passed when already computed
     (`institution_profiles`, `cohort_stats`) to avoid reading the facts again.
     """
-    profiles = profiles if profiles is not None else institution_profiles(facts, regions)
+    if profiles is None or stats is None:
+        # Profiles and statistics share one reduction of the facts, which is
+        # small (one row per institution, department spelling and year) and
+        # is materialised once in the shared checkpoint folder.
+        checkpoint_root(facts.sparkSession)
+        base = cohort_base(facts).checkpoint()
+        profiles = profiles if profiles is not None else profiles_from_base(base, regions)
+        stats = stats if stats is not None else stats_from_base(base, regions)
     wanted = selection_cohorts(selections, profiles)
-    stats = stats if stats is not None else cohort_stats(facts, regions)
     joined = wanted.join(
         stats,
         (wanted["kind"] == stats["kind"])
