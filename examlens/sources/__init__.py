@@ -1,0 +1,2 @@
+"""Inputs and storage: table reader, delivered-file reader, extract parsing
+and reports, and the stored fact table."""
