@@ -225,13 +225,19 @@ def program_rankings_for_requests(
     )
     combos = reqs.select("metric", "search", "year", "scope").distinct()
     sums = t.offering_sums
-    national = combos.where(F.col("scope").isNull()).join(sums, "year")
+    # Each search pattern is tested once per distinct program name of its
+    # year, not once per offering and request; only matching names join back.
+    searches = combos.select("year", "search").distinct()
+    names = sums.select("year", "program").distinct()
+    hits = searches.join(names, "year").where(contains_pattern(F.col("program"), F.col("search")))
+    national = combos.where(F.col("scope").isNull()).join(hits, ["year", "search"]).join(sums, ["year", "program"])
     scoped = (
         combos.where(F.col("scope").isNotNull())
         .join(scopes.select("scope", "department"), "scope")
-        .join(sums, ["year", "department"])
+        .join(hits, ["year", "search"])
+        .join(sums, ["year", "department", "program"])
     )
-    cells = national.unionByName(scoped).where(contains_pattern(F.col("program"), F.col("search")))
+    cells = national.unionByName(scoped)
     keys = ["metric", "search", "year", "scope"]
     groups = (
         cells.groupBy(*keys, "program", "institution")
