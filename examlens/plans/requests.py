@@ -29,6 +29,7 @@ from examlens.operators.rankings import (
 )
 from examlens.operators.trends import cohort_stats, cohort_trends, kpis_by_selection
 from examlens.schema import SCORE_COLUMNS
+from examlens.session import checkpoint_root
 
 VIEWS = ["trend", "programs", "institution_ranking", "program_ranking"]
 
@@ -159,8 +160,14 @@ def request_validation(
 def valid_requests(
     requests: DataFrame, facts: DataFrame, scopes: DataFrame, view: str, tables: AnswerTables | None = None
 ) -> DataFrame:
-    return validate_requests(requests, facts, scopes, tables).where(
-        (F.col("status") == "ok") & (F.col("view") == view)
+    """Valid requests of one view, materialised in the shared checkpoint
+    folder: the answer plans read them from several branches, and without
+    this each branch would repeat the validation joins and their scans."""
+    checkpoint_root(requests.sparkSession)
+    return (
+        validate_requests(requests, facts, scopes, tables)
+        .where((F.col("status") == "ok") & (F.col("view") == view))
+        .checkpoint()
     )
 
 
