@@ -13,11 +13,36 @@ from pyspark.sql import functions as F
 from examlens.functions.text import name_key, short_label, spelling_key
 
 
+_ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+
+
+def number_rows(df: DataFrame, order: list, name: str = "position") -> DataFrame:
+    """Number rows 1..N in a global order without moving them to one partition.
+
+    The sort range-partitions the rows, so partition p holds only keys before
+    those of partition p + 1 and `monotonically_increasing_id` carries the
+    partition index (high bits) and the row index within it (low bits). A
+    table of row counts per partition (one row per partition) gives each
+    partition's offset by a running sum. Keys should be unique; ties get
+    distinct but arbitrary numbers.
+    """
+    ordered = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
+    part = F.shiftright(F.col("_rid"), _ROW_BITS)
+    counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_part", F.coalesce(before, F.lit(0)).alias("_offset"))
+    within = F.col("_rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    return (
+        ordered.join(F.broadcast(offsets), part == F.col("_part"))
+        .withColumn(name, (F.col("_offset") + within + 1).cast("int"))
+        .drop("_rid", "_part", "_offset")
+    )
+
+
 def institution_list(facts: DataFrame) -> DataFrame:
     """Distinct institutions (NULL included) numbered in code-point order, NULL last."""
     names = facts.select("institution").distinct()
-    w = Window.orderBy(F.asc_nulls_last("institution"))
-    return names.select("institution", F.row_number().over(w).cast("int").alias("position"))
+    return number_rows(names, [F.asc_nulls_last("institution")]).select("institution", "position")
 
 
 def exam_years(facts: DataFrame) -> DataFrame:

@@ -81,3 +81,17 @@ def test_scope_rankings_aggregate_before_fan_out(spark, sf001):
     scan_at = p.index("exam_scores.parquet")
     partial = p.rfind("partial_sum", 0, scan_at)
     assert partial != -1
+
+
+def test_global_numbering_spans_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from examlens.operators.dimensions import number_rows
+
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).cast("string").alias("k")).repartition(7)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = number_rows(df, [F.col("k")]).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((r.position, r.k) for r in got) == list(enumerate(sorted(r.k for r in got), start=1))
