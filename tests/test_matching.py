@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from examlens.functions.jaro import jaro
 from examlens.operators import matching
@@ -89,4 +88,3 @@ def test_thresholds(spark, d):
     df = names_df(spark, names)
     got = {tuple(r) for r in matching.similar_name_pairs(df, df, d).collect()}
     assert got == brute_pairs(names, names, d)
-    assert F is not None
