@@ -140,13 +140,13 @@ def offering_sums_by_department(facts: DataFrame, metrics: list[str]) -> DataFra
 
 def rank_programs_all_scopes(
     facts: DataFrame,
-    scopes: DataFrame,
+    scopes: DataFrame | None,
     metric: str = DEFAULT_METRIC,
     more_than: int = OFFERING_MIN_EXCLUSIVE,
-    k: int = TOP_OFFERINGS,
+    k: int | None = TOP_OFFERINGS,
 ) -> DataFrame:
     """Top `k` offerings of every year, nationally (scope NULL) and in every
-    ranking scope.
+    ranking scope (`scopes=None`: national only; `k=None`: every position).
 
     Rows are first reduced to sums per (year, department, program,
     institution); only those sums are fanned out to the scopes a department
@@ -155,8 +155,10 @@ def rank_programs_all_scopes(
     check_metric(metric)
     sums = offering_sums_by_department(facts, [metric])
     national = sums.withColumn("scope", F.lit(None).cast("string"))
-    scoped = sums.join(scopes.select("scope", "department"), "department", "inner")
-    both = national.unionByName(scoped)
+    if scopes is None:
+        both = national
+    else:
+        both = national.unionByName(sums.join(scopes.select("scope", "department"), "department", "inner"))
     groups = (
         both.groupBy("year", "scope", "program", "institution")
         .agg(
@@ -167,9 +169,9 @@ def rank_programs_all_scopes(
         .withColumn("mean", round_half_away(F.col("mean")))
     )
     w = Window.partitionBy("year", "scope").orderBy(*offering_order())
+    ranked = groups.withColumn("position", F.row_number().over(w).cast("int"))
     return (
-        groups.withColumn("position", F.row_number().over(w).cast("int"))
-        .where(F.col("position") <= k)
+        (ranked if k is None else ranked.where(F.col("position") <= k))
         .select(
             F.col("year").cast("int").alias("year"), "scope", "position", "program", "institution", "mean",
             F.col("n").cast("bigint").alias("n"),
@@ -199,3 +201,33 @@ def institution_rank_history(facts: DataFrame, metric: str = DEFAULT_METRIC) ->
             (F.col("previous_position") - F.col("position")).cast("int").alias("change"),
         )
     )
+
+
+def program_rank_history(facts: DataFrame, metric: str = DEFAULT_METRIC) -> DataFrame:
+    """Each ranked program offering's national league position per year and its
+    change from the previous year (NULL when not ranked in year - 1).
+
+    Offerings are (program, institution) groups with more than 20 rows in a
+    year, ranked over all positions as the program league table ranks them;
+    `ranked` is the number of ranked offerings that year. Offerings with a
+    NULL institution are ranked but get no history row.
+    """
+    ranks = rank_programs_all_scopes(facts, None, metric, k=None)
+    ranked = ranks.groupBy("year").agg(F.count(F.lit(1)).cast("int").alias("ranked"))
+    named = ranks.where(F.col("institution").isNotNull()).select("program", "institution", "year", "position")
+    prev = named.select(
+        "program", "institution", (F.col("year") + 1).alias("year"), F.col("position").alias("previous_position")
+    )
+    return (
+        named.join(ranked, "year")
+        .join(prev, ["program", "institution", "year"], "left")
+        .select(
+            "program",
+            "institution",
+            F.col("year").cast("int").alias("year"),
+            "position",
+            "ranked",
+            F.col("previous_position").cast("int").alias("previous_position"),
+            (F.col("previous_position") - F.col("position")).cast("int").alias("change"),
+        )
+    )

@@ -340,6 +340,10 @@ def institution_rank_history(spark: SparkSession, base_dir: str, metric: str = D
     return rankings.institution_rank_history(_t(spark, base_dir).exam_scores, metric)
 
 
+def program_rank_history(spark: SparkSession, base_dir: str, metric: str = DEFAULT_METRIC) -> DataFrame:
+    return rankings.program_rank_history(_t(spark, base_dir).exam_scores, metric)
+
+
 # Requests ---------------------------------------------------------------------------
 
 def request_validation(spark: SparkSession, base_dir: str) -> DataFrame:
