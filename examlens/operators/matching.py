@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from examlens.functions.jaro import jaro_distance
 from examlens.functions.text import characters, name_key, short_label, title_case
+from examlens.operators.components import connected_components
 from examlens.operators.programs import (
     PROGRAM_MIN_EXCLUSIVE,
     TOP_PROGRAMS,
@@ -36,8 +37,6 @@ from examlens.schema import check_metric
 
 MAX_DISTANCE = 0.25
 _EPS = 1e-9
-# Vertex count up to which connected-component label tables are broadcast.
-MAX_BROADCAST_VERTICES = 1_000_000
 
 
 def _overlap_ratio(max_distance: float) -> float:
@@ -340,51 +339,6 @@ def fuzzy_program_join(facts: DataFrame, max_distance: float = MAX_DISTANCE) ->
     )
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Label every vertex with the least vertex of its connected component.
-
-    Iterates min-label propagation with pointer jumping (a vertex also takes
-    its label's label), so a path of length L converges in about log2(L)
-    rounds. Each round's labels are checkpointed to the shared checkpoint
-    folder (short lineage, restartable) and carry a `changed` flag, so the
-    convergence test is a scan of the checkpoint. `vertices` has column `v`;
-    `edges` has `src`, `dst`.
-    """
-    spark = vertices.sparkSession
-    checkpoint_root(spark)
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("v").distinct().withColumn("label", F.col("v")).checkpoint()
-    # Label lookups are broadcast while the vertex count is known to be small;
-    # larger graphs use shuffle joins.
-    small = labels.count() <= MAX_BROADCAST_VERTICES
-
-    def lookup(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    for _ in range(max_rounds):
-        nbr = (
-            und.join(lookup(labels.select(F.col("v").alias("dst"), F.col("label").alias("nlabel"))), "dst")
-            .groupBy(F.col("src").alias("v"))
-            .agg(F.min("nlabel").alias("nlabel"))
-        )
-        step = labels.join(nbr, "v", "left").select(
-            "v", F.col("label").alias("old"), F.least("label", F.coalesce("nlabel", "label")).alias("new")
-        )
-        hop = lookup(step.select(F.col("v").alias("new"), F.col("new").alias("hop")))
-        labels = (
-            step.join(hop, "new", "left")
-            .select("v", "old", F.least("new", F.coalesce("hop", "new")).alias("label"))
-            .withColumn("changed", F.col("label") != F.col("old"))
-            .drop("old")
-            .checkpoint()
-        )
-        if labels.where("changed").limit(1).count() == 0:
-            return labels.drop("changed")
-        labels = labels.drop("changed")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
 def program_spelling_clusters(facts: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
     """Clusters of program names linked, transitively, by small distance."""
     keys = program_keys(facts)
@@ -406,7 +360,6 @@ __all__ = [
     "comparison_long_single",
     "compare_programs_all_pairs",
     "compare_programs_for_selections",
-    "connected_components",
     "fuzzy_best_join",
     "fuzzy_program_join",
     "program_keys",

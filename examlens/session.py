@@ -4,6 +4,7 @@ package importable by Python workers (needed by the pandas UDFs)."""
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 import zipfile
 
@@ -75,25 +76,28 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Zip this package into the shared folder and add it to every worker's path.
-
-    Only needed when the package is not installed on the executors; safe to
-    call more than once per session.
-    """
-    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
-        return
+def package_archive() -> str:
+    """Zip this package into a new temporary folder of the driver."""
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = scratch_path(spark, "pyfiles")
-    local_dir = target_dir[len("file:"):] if target_dir.startswith("file:") else target_dir
-    os.makedirs(local_dir, exist_ok=True)
-    archive = os.path.join(local_dir, "examlens.zip")
+    archive = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="examlens-py-")), "examlens.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(pkg_dir):
             for f in files:
                 if f.endswith(".py") or f.endswith(".sql"):
                     full = os.path.join(root, f)
-                    rel = os.path.relpath(full, os.path.dirname(pkg_dir))
-                    zf.write(full, rel)
-    spark.sparkContext.addPyFile(archive)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    return archive
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Add this package to the import path of every Python worker.
+
+    Only needed when the package is not installed on the executors; safe to
+    call more than once per session. The archive lies on the driver, and Spark
+    itself hands it to the executors, so the scheme of the shared folder does
+    not matter.
+    """
+    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+        return
+    spark.sparkContext.addPyFile(package_archive())
     spark.conf.set(_SHIPPED_KEY, "true")

@@ -73,15 +73,6 @@ def test_empty_side(spark):
     assert matching.fuzzy_best_join(left, right, "program", "matched_program", ["program"]).collect() == []
 
 
-def test_connected_components_long_chain(spark):
-    n = 40
-    verts = spark.createDataFrame([(f"V{i:03d}",) for i in range(n)] + [("LONE",)], "v string")
-    edges = spark.createDataFrame([(f"V{i:03d}", f"V{i + 1:03d}") for i in range(n - 1)], "src string, dst string")
-    labels = {r.v: r.label for r in matching.connected_components(verts, edges).collect()}
-    assert {labels[f"V{i:03d}"] for i in range(n)} == {"V000"}
-    assert labels["LONE"] == "LONE"
-
-
 @pytest.mark.parametrize("d", [0.1, 0.25, 0.4])
 def test_thresholds(spark, d):
     names = ["PSICOLOGIA", "SOCIOLOGIA", "PSICOLOGÍA", "DERECHO", "DERECHO Y CIENCIAS POLITICAS", "MEDICINA", "MEDICINAS"]
