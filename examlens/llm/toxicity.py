@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 
 from examlens.llm.arrow import byte_view, pieces
 
-ORDERS = (3, 4, 5)
-HASH_BITS = 20
+ORDERS = (4, 6, 8)
+HASH_BITS = 22
 #: Labelled texts that the classifier is fitted on, at most.
 MAX_TRAINING_ROWS = 6_000
 #: N-grams that enter the regression.
-SELECTED = 20_000
+SELECTED = 3_000
 SMOOTHING = 1.0
-RIDGE = 1e-3
+RIDGE = 0.1
 STEPS = 300
 
 
