@@ -9,6 +9,7 @@ and any store that Spark writes to will do.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from tokenizers import Tokenizer
 from examlens.llm import pfor
 from examlens.llm.arrow import byte_rows, pieces
 
-#: Different words whose ids a task remembers before it starts anew.
-CACHED_WORDS = 400_000
+#: Different words whose ids a Python worker remembers before it starts anew.
+CACHED_WORDS = 1_000_000
 #: Text bytes that one segment holds, about.
 SEGMENT_BYTES = 4 << 20
 
@@ -40,10 +41,13 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[bytes, bytes] = {}
+        self.folds_case = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A") == "a"
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian uint32."""
-        words = [text.split() for text in texts]
+        # Case is folded beforehand where it cannot turn text into a special token.
+        fold = self.folds_case
+        words = [(text.lower() if fold and b"<|" not in text else text).split() for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         new = list(set().union(*words) - self.known.keys())
@@ -55,6 +59,12 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder that all tasks of one Python worker share."""
+    return WordEncoder(tokenizer_json)
+
+
 def write_tokens(
     documents: DataFrame, path: str, tokenizer_file: str, end_id: int,
     id_column: str = "doc_id", text_column: str = "text",
@@ -71,7 +81,7 @@ def write_tokens(
 
     def segments(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(tokenizer_json)
+        encoder = worker_encoder(tokenizer_json)
         part, number, start = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             for piece in pieces(batch, "text", SEGMENT_BYTES):
