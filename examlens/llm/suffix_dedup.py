@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +29,9 @@ from examlens.sources.scratch import materialize
 
 LENGTH, GRAM = 50, 20
 #: Text that stands behind one shard, about.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
+#: Text that a task works on at once, about; its hashes take many times as much.
+PIECE_BYTES = 2 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 NO_ID = (1 << 63) - 1
 
@@ -94,8 +95,14 @@ def _dealt(shard: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
         ["shard", *columns])
 
 
-def _entries(table: pa.Table, column: str, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(table[column].to_pylist()), kind)
+def _entries(rows: list[tuple], column: int, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(r[column] for r in rows), kind)
+
+
+def _settled_and_asked(table: pa.Table, *columns: str) -> tuple[list[tuple], list[tuple]]:
+    """A shard's rows of settled entries (the last column is NULL), and those to be compared."""
+    rows = list(zip(*(table[c].to_pylist() for c in columns)))
+    return [r for r in rows if r[-1] is None], [r for r in rows if r[-1] is not None]
 
 
 def _settled(group: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -115,7 +122,7 @@ def _repeated_runs(documents: DataFrame, shards: int, length: int, gram: int) ->
 
     def ask(batches):
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", PIECE_BYTES):
                 row, place, count, anchor = anchored_runs(*byte_view(piece.column("text")), length, gram)
                 doc = piece.column("id").to_numpy()[row]
                 shard = (anchor % np.uint64(shards)).astype(np.int64)
@@ -133,16 +140,15 @@ def _repeated_runs(documents: DataFrame, shards: int, length: int, gram: int) ->
                 yield _passed(doc[shared], run[shared], shards)
 
     def answer(table: pa.Table) -> pa.Table:
-        through = pc.equal(pc.binary_length(table["anchor"]), 0)
-        done, asked = table.filter(through), table.filter(pc.invert(through))
-        anchor, doc, run = (_entries(asked, c, k) for c, k in (("anchor", "<u8"), ("doc", "<i8"), ("run", "<i8")))
+        done, asked = _settled_and_asked(table, "doc", "run", "anchor")
+        doc, run, anchor = (_entries(asked, i, kind) for i, kind in enumerate(("<i8", "<i8", "<u8")))
         order = np.argsort(anchor, kind="stable")
         anchor, doc, run = anchor[order], doc[order], run[order]
         group = np.cumsum(np.concatenate([[0], anchor[1:] != anchor[:-1]])) if len(anchor) else np.zeros(0, np.int64)
         told = (doc != _settled(group, doc)) | (run < 0)
         found = (np.bincount(group, told)[group] > 0) & (run >= 0) if len(group) else told
-        return pa.table({"id": np.concatenate([_entries(done, "doc", "<i8"), doc[found]]),
-                         "run": np.concatenate([_entries(done, "run", "<i8"), run[found]])})
+        return pa.table({"id": np.concatenate([_entries(done, 0, "<i8"), doc[found]]),
+                         "run": np.concatenate([_entries(done, 1, "<i8"), run[found]])})
 
     asked = documents.mapInArrow(ask, "shard long, anchor binary, doc binary, run binary")
     return asked.groupBy("shard").applyInArrow(answer, "id long, run long")
@@ -152,7 +158,7 @@ def _passed(doc: np.ndarray, run: np.ndarray, shards: int) -> pa.RecordBatch:
     """Settled entries, spread over the shards by document."""
     batch = _dealt(doc % shards, {"doc": doc, "run": run})
     return pa.RecordBatch.from_arrays(
-        [batch.column("shard"), pa.array([b""] * len(batch), pa.binary()), batch.column("doc"), batch.column("run")],
+        [batch.column("shard"), pa.nulls(len(batch), pa.binary()), batch.column("doc"), batch.column("run")],
         ["shard", "anchor", "doc", "run"])
 
 
@@ -185,7 +191,7 @@ def _repeated_strings(documents: DataFrame, runs: DataFrame, length: int) -> Dat
 
     def read(batches):
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", PIECE_BYTES):
                 ids = piece.column("id").to_pylist()
                 numbers, runs, docs, texts, least = {}, [], [], [], []
                 groups = []
@@ -217,19 +223,18 @@ def _repeated_strings(documents: DataFrame, runs: DataFrame, length: int) -> Dat
 
     def _found(doc, run):
         rows = _dealt(run >> 38, {"doc": doc, "run": run})
-        return pa.RecordBatch.from_arrays([*rows.columns, pa.array([None] * len(rows), pa.binary())], ["shard", "doc", "run", "text"])
+        return pa.RecordBatch.from_arrays([*rows.columns, pa.nulls(len(rows), pa.binary())], ["shard", "doc", "run", "text"])
 
     def compare(table: pa.Table) -> pa.Table:
-        through = pc.is_null(table["text"])
-        done, asked = table.filter(through), table.filter(pc.invert(through))
-        doc, run = _entries(asked, "doc", "<i8"), _entries(asked, "run", "<i8")
-        text, at = b"".join(asked["text"].to_pylist()), 0
+        done, asked = _settled_and_asked(table, "doc", "run", "text")
+        doc, run = _entries(asked, 0, "<i8"), _entries(asked, 1, "<i8")
+        text, at = b"".join(r[2] for r in asked), 0
         numbers: dict[bytes, int] = {}
         group = np.empty(len(doc), np.int64)
         for i, size in enumerate(((run & 63) + length - 1).tolist()):
             group[i] = numbers.setdefault(text[at : at + size], len(numbers))
             at += size
-        out = [_bits(_entries(done, "doc", "<i8"), _entries(done, "run", "<i8"), None)]
+        out = [_bits(_entries(done, 0, "<i8"), _entries(done, 1, "<i8"), None)]
         if len(doc):
             least = _settled(group, doc)
             docs = np.empty(len(numbers), np.int64)
