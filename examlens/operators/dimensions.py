@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from examlens.functions.text import name_key, short_label, spelling_key
+from examlens.sources.scratch import materialize
 
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -26,7 +27,8 @@ def number_rows(df: DataFrame, order: list, name: str = "position") -> DataFrame
     partition's offset by a running sum. Keys should be unique; ties get
     distinct but arbitrary numbers.
     """
-    ordered = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
+    # Written once: a second run of the sort could cut the partitions elsewhere.
+    ordered = materialize(df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()), "numbered_rows")
     part = F.shiftright(F.col("_rid"), _ROW_BITS)
     counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     before = F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from examlens.operators.trends import region_yearly_stats
 from examlens.functions.patterns import contains_pattern, regex_flag
 from examlens.functions.stats import round_half_away
 from examlens.operators.aggregates import metric_sums, rounded_means
@@ -231,3 +232,16 @@ def program_rank_history(facts: DataFrame, metric: str = DEFAULT_METRIC) -> Data
             (F.col("previous_position") - F.col("position")).cast("int").alias("change"),
         )
     )
+
+
+def region_league_table(facts: DataFrame, regions: DataFrame) -> DataFrame:
+    """Regions ranked per year and metric by mean score, with their intervals.
+
+    Means compare after rounding to 6 decimals, missing ones come last, and
+    equal ones go by region name; every region has a position of its own.
+    """
+    stats = region_yearly_stats(facts, regions).where(F.col("year").isNotNull())
+    order = Window.partitionBy("year", "metric").orderBy(F.desc_nulls_last(F.round("mean", 6)), "region")
+    return stats.withColumn("position", F.row_number().over(order)).select(
+        "year", "metric", "position", "region", "mean", "n", "ci_low", "ci_high"
+    )

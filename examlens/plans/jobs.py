@@ -203,6 +203,11 @@ def region_yearly_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.region_yearly_stats(t.exam_scores, t.department_regions)
 
 
+def region_league_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return rankings.region_league_table(t.exam_scores, t.department_regions)
+
+
 def cohort_trend(
     spark: SparkSession,
     base_dir: str,

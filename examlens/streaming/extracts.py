@@ -3,9 +3,10 @@
 The extract-line table is read as a stream (each delivered file's lines
 arrive together). Every micro-batch is parsed exactly as the batch load
 parses files (`examlens.sources.extracts`), recoded, and appended to the fact
-table partitioned by year. A ledger of loaded file names, written in the same
+table partitioned by year. A ledger of loaded files, written in the same
 idempotent per-batch way, keeps a file name from being loaded twice, also
-across restarts; files the load skips are reported as they arrive.
+across restarts; files the load skips are reported as they arrive, and are
+loaded if they are sent again with a header that can be read.
 
 Statistics are kept current by a second consumer of the same parsed rows:
 each batch stores the mergeable moments (rows, non-NULL count, mean, M2) of
@@ -45,14 +46,39 @@ def extract_line_stream(spark: SparkSession, source: str, files_per_trigger: int
     )
 
 
-def _new_files(batch: DataFrame, ledger_path: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Split a batch into lines of not-yet-loaded files and the names of
-    files seen before (by earlier batches)."""
-    spark = batch.sparkSession
-    seen = read_batches(spark, ledger_path, "file_name string", before=batch_id).select("file_name").distinct()
-    fresh = batch.join(seen, "file_name", "left_anti")
-    repeated = batch.select("file_name").distinct().join(seen, "file_name", "left_semi")
-    return fresh, repeated
+DELIVERY = ["file_name", "delivered_at"]
+
+
+def _deliveries(
+    batch: DataFrame, ledger_path: str, waiting_path: str, batch_id: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sort out the lines of a batch: those to load now, each file with its
+    header line; those that wait for their header; and the names of files
+    that an earlier delivery has already loaded.
+
+    A delivery (file name and time) may reach the stream in several part files
+    and batches. The ledger holds the header lines of loaded deliveries, so
+    later parts can be parsed; parts that come before their header wait.
+    """
+    spark, columns = batch.sparkSession, EXTRACT_LINES_SCHEMA.fieldNames()
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EXTRACT_LINES_SCHEMA.fields)
+    loaded = read_batches(spark, ledger_path, ddl, before=batch_id).select(*columns)
+    waiting = read_batches(spark, waiting_path, ddl, before=batch_id).select(*columns)
+    here = batch.select(*DELIVERY).distinct()
+    repeated = here.join(loaded, "file_name", "left_semi").join(loaded, DELIVERY, "left_anti")
+    headers = loaded.join(here, DELIVERY, "left_semi")
+    begun = batch.where("line_no = 0").select(*DELIVERY)
+    lines = batch.join(repeated, DELIVERY, "left_anti").unionByName(
+        waiting.join(begun, DELIVERY, "left_semi").join(repeated, DELIVERY, "left_anti"))
+    with_header = begun.unionByName(headers.select(*DELIVERY))
+    ready = lines.join(with_header, DELIVERY, "left_semi").select(*columns).unionByName(headers)
+    return ready, lines.join(with_header, DELIVERY, "left_anti").select(*columns), repeated.select("file_name").distinct()
+
+
+def _loaded_headers(ready: DataFrame, batch: DataFrame) -> DataFrame:
+    """Header lines that came with this batch, of files that the load takes."""
+    taken = extracts.file_headers(ready).where(F.col("status").isin("partial", "complete")).select("file_name")
+    return batch.where("line_no = 0").join(taken, "file_name", "left_semi").select(*batch.columns)
 
 
 def _parse(lines: DataFrame, rules: DataFrame) -> DataFrame:
@@ -69,14 +95,17 @@ class ExtractLoader:
         self.report_path = report_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        fresh, repeated = _new_files(batch, self.ledger_path, batch_id)
+        batch = batch.select(*EXTRACT_LINES_SCHEMA.fieldNames()).persist()
+        waiting_path = self.ledger_path + "_waiting"
+        fresh, waiting, repeated = _deliveries(batch, self.ledger_path, waiting_path, batch_id)
         rows = _parse(fresh, self.rules)
         write_batch(rows, self.table_path, batch_id, ["year"])
         skipped = extracts.skipped_files(fresh).select("file_name", "status")
         skipped = skipped.unionByName(repeated.withColumn("status", F.lit("already_loaded")))
         write_batch(skipped, self.report_path, batch_id)
-        write_batch(fresh.select("file_name").distinct(), self.ledger_path, batch_id)
+        write_batch(waiting, waiting_path, batch_id)
+        new = batch.join(repeated, "file_name", "left_anti").select(*batch.columns)
+        write_batch(_loaded_headers(fresh, new), self.ledger_path, batch_id)
         batch.unpersist()
 
 
@@ -158,8 +187,9 @@ class StatsUpdater:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        fresh, _repeated = _new_files(batch, self.ledger_path, batch_id)
+        batch = batch.select(*EXTRACT_LINES_SCHEMA.fieldNames()).persist()
+        waiting_path = self.ledger_path + "_waiting"
+        fresh, waiting, repeated = _deliveries(batch, self.ledger_path, waiting_path, batch_id)
         moments = batch_moments(_parse(fresh, self.rules), self.metric).persist()
         write_batch(moments, self.moments_path, batch_id)
         # Emit the updated statistics of the groups this batch touched.
@@ -170,7 +200,9 @@ class StatsUpdater:
             "left_semi",
         ).drop(BATCH_COLUMN)
         write_batch(stats_from_moments(merge_moments(touched)), self.updates_path, batch_id)
-        write_batch(fresh.select("file_name").distinct(), self.ledger_path, batch_id)
+        write_batch(waiting, waiting_path, batch_id)
+        new = batch.join(repeated, "file_name", "left_anti").select(*batch.columns)
+        write_batch(_loaded_headers(fresh, new), self.ledger_path, batch_id)
         moments.unpersist()
         batch.unpersist()
 

@@ -47,7 +47,9 @@ def hourly_request_counts(requests: DataFrame) -> DataFrame:
     """Per hour (UTC) and view: distinct requests and distinct non-NULL
     institutions among them. Works on a streaming or a static DataFrame."""
     once = requests.dropDuplicates(["request_id"])
-    counts = once.groupBy(F.date_trunc("hour", F.col("requested_at")).alias("window_start"), "view").agg(
+    seconds = F.unix_seconds("requested_at")
+    hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))  # whatever the session's time zone
+    counts = once.groupBy(hour.alias("window_start"), "view").agg(
         F.count(F.lit(1)).cast("bigint").alias("requests"),
         F.collect_set("institution").alias("_insts"),
     )
