@@ -58,15 +58,19 @@ class Model:
     weights: np.ndarray
     bias: float
 
-    def score(self, texts: pa.Array, slots: np.ndarray) -> np.ndarray:
-        """Probabilities of label 1. `slots` is `self.slots()`."""
+    def held(self, texts: pa.Array, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and features of all features that the texts hold, each once.
+        `slots` is `self.slots()`."""
         found = []
         for features, row in ngrams(texts):
             slot = slots[features]
             hit = slot >= 0
             found.append(row[hit] * len(self.features) + slot[hit])
-        held = np.unique(np.concatenate(found))
-        row, slot = np.divmod(held, max(1, len(self.features)))
+        return np.divmod(np.unique(np.concatenate(found)), max(1, len(self.features)))
+
+    def score(self, texts: pa.Array, slots: np.ndarray) -> np.ndarray:
+        """Probabilities of label 1."""
+        row, slot = self.held(texts, slots)
         total = np.bincount(row, self.weights[slot], len(texts)) / _norms(row, len(texts)) + self.bias
         return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
 
@@ -88,14 +92,14 @@ def fit(texts: list[pa.Array], toxic: np.ndarray) -> Model:
     nothing to tell apart, and every score is 0."""
     if len(np.unique(toxic)) < 2:
         return Model(np.zeros(0, np.int64), np.zeros(0), -500.0)
-    held, at = [], 0
+    counts, at = np.zeros((2, 1 << HASH_BITS)), 0
     for part in texts:
-        keys = np.concatenate([(row + at << HASH_BITS) | feature for feature, row in ngrams(part)])
-        held.append(np.unique(keys))
+        for features, row in ngrams(part):
+            keys = np.unique(row << HASH_BITS | features)
+            label, feature = toxic[at + (keys >> HASH_BITS)], keys & ((1 << HASH_BITS) - 1)
+            for side in (0, 1):
+                counts[side] += np.bincount(feature[label == side], minlength=1 << HASH_BITS)
         at += len(part)
-    keys = np.concatenate(held)
-    row, feature = keys >> HASH_BITS, keys & ((1 << HASH_BITS) - 1)
-    counts = [np.bincount(feature[toxic[row] == label], minlength=1 << HASH_BITS) for label in (0, 1)]
     clean, bad = (c + SMOOTHING for c in counts)
     ratio = np.log(bad / bad.sum()) - np.log(clean / clean.sum())
     n = np.bincount(toxic, minlength=2)
@@ -104,22 +108,26 @@ def fit(texts: list[pa.Array], toxic: np.ndarray) -> Model:
     telling = np.abs(counts[1] / n[1] - counts[0] / n[0]) / spread
     chosen = np.sort(np.argsort(-telling, kind="stable")[:SELECTED])
     chosen = chosen[counts[0][chosen] + counts[1][chosen] > 0]
-    slots = Model(chosen, ratio, 0.0).slots()[feature]
-    row, slot = row[slots >= 0], slots[slots >= 0]
-    value = ratio[chosen][slot] / _norms(row, len(toxic))[row]
-    weights, bias = _logistic_regression(row, slot, value, toxic, len(chosen))
-    return Model(chosen, weights * ratio[chosen], bias)
+    model = Model(chosen, ratio[chosen], 0.0)
+    slots, at = model.slots(), 0
+    scaled = np.zeros((len(toxic), len(chosen)), np.float32)
+    for part in texts:
+        row, slot = model.held(part, slots)
+        scaled[at + row, slot] = model.weights[slot] / _norms(row, len(part))[row]
+        at += len(part)
+    weights, bias = _logistic_regression(scaled, toxic)
+    return Model(chosen, weights * model.weights, bias)
 
 
-def _logistic_regression(row, column, value, label, columns) -> tuple[np.ndarray, float]:
-    """Ridge-penalised logistic regression of sparse rows by Adam, all rows per step."""
-    point = np.zeros(columns + 1)
-    point[-1] = np.log((label.sum() + 1) / (len(label) - label.sum() + 1))
+def _logistic_regression(rows: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, float]:
+    """Ridge-penalised logistic regression by Adam, all rows per step."""
+    n, point = len(label), np.zeros(rows.shape[1] + 1)
+    point[-1] = np.log((label.sum() + 1) / (n - label.sum() + 1))
     mean, square = np.zeros_like(point), np.zeros_like(point)
     for step in range(1, STEPS + 1):
-        total = np.bincount(row, point[column] * value, len(label)) + point[-1]
-        error = (1 / (1 + np.exp(-np.clip(total, -500, 500))) - label) / len(label)
-        slope = np.append(np.bincount(column, error[row] * value, columns) + RIDGE * point[:-1] / len(label), error.sum())
+        total = rows @ point[:-1].astype(np.float32) + point[-1]
+        error = (1 / (1 + np.exp(-np.clip(total, -500, 500))) - label) / n
+        slope = np.append(error.astype(np.float32) @ rows + RIDGE * point[:-1] / n, error.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         point -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
     return point[:-1], float(point[-1])
@@ -144,7 +152,7 @@ def train(
 
     def fitted(batches):
         batches = list(batches)
-        parts = [p for b in batches for p in pieces(b, "text")]
+        parts = [p for b in batches for p in pieces(b, "text", 1 << 20)]
         toxic = np.concatenate([np.zeros(0, np.int64), *(b.column("label").to_numpy() for b in batches)]).astype(np.int64)
         model = fit([p.column("text") for p in parts], toxic)
         yield pa.RecordBatch.from_arrays(
