@@ -97,7 +97,8 @@ class ExtractLoader:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*EXTRACT_LINES_SCHEMA.fieldNames()).persist()
         waiting_path = self.ledger_path + "_waiting"
-        fresh, waiting, repeated = _deliveries(batch, self.ledger_path, waiting_path, batch_id)
+        fresh, waiting, repeated = (
+            part.persist() for part in _deliveries(batch, self.ledger_path, waiting_path, batch_id))
         rows = _parse(fresh, self.rules)
         write_batch(rows, self.table_path, batch_id, ["year"])
         skipped = extracts.skipped_files(fresh).select("file_name", "status")
@@ -106,7 +107,8 @@ class ExtractLoader:
         write_batch(waiting, waiting_path, batch_id)
         new = batch.join(repeated, "file_name", "left_anti").select(*batch.columns)
         write_batch(_loaded_headers(fresh, new), self.ledger_path, batch_id)
-        batch.unpersist()
+        for part in (fresh, waiting, repeated, batch):
+            part.unpersist()
 
 
 def start_extract_ingest(
@@ -189,7 +191,8 @@ class StatsUpdater:
         spark = batch.sparkSession
         batch = batch.select(*EXTRACT_LINES_SCHEMA.fieldNames()).persist()
         waiting_path = self.ledger_path + "_waiting"
-        fresh, waiting, repeated = _deliveries(batch, self.ledger_path, waiting_path, batch_id)
+        fresh, waiting, repeated = (
+            part.persist() for part in _deliveries(batch, self.ledger_path, waiting_path, batch_id))
         moments = batch_moments(_parse(fresh, self.rules), self.metric).persist()
         write_batch(moments, self.moments_path, batch_id)
         # Emit the updated statistics of the groups this batch touched.
@@ -204,7 +207,8 @@ class StatsUpdater:
         new = batch.join(repeated, "file_name", "left_anti").select(*batch.columns)
         write_batch(_loaded_headers(fresh, new), self.ledger_path, batch_id)
         moments.unpersist()
-        batch.unpersist()
+        for part in (fresh, waiting, repeated, batch):
+            part.unpersist()
 
 
 def start_institution_stats(
