@@ -8,23 +8,31 @@ and any store that Spark writes to will do.
 
 from __future__ import annotations
 
+import json
 import os
+from collections.abc import Sequence
 from functools import lru_cache
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from examlens.llm import pfor
-from examlens.llm.arrow import byte_rows, pieces
+from examlens.llm.arrow import pieces
 
 #: Different words whose ids a Python worker remembers before it starts anew.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_500_000
 #: Text bytes that one segment holds, about.
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 8 << 20
+#: Words that the tokenizer is given in one call; its results take some 500 bytes a word.
+WORDS_AT_ONCE = 30_000
+#: Marks whose ids stay the same after any letter or digit.
+PUNCTUATION = ".,;:!?"
 
 SEGMENT_SCHEMA = (
     "part int, segment int, part_start long, n_tokens long, doc_ids array<bigint>, lengths binary, tokens binary"
@@ -34,29 +42,90 @@ SEGMENT_SCHEMA = (
 class WordEncoder:
     """Encodes whole texts, looking up words that it has seen before.
 
-    For tokenizers that never join characters across white space and ignore
-    the white space itself: a text's ids are then those of its words in turn.
+    For tokenizers that never join characters across white space, ignore the
+    white space itself and part letters and digits from the punctuation after
+    them: a text's ids are then those of its words in turn.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[bytes, bytes] = {}
         self.folds_case = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A") == "a"
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text as little-endian uint32."""
-        # Case is folded beforehand where it cannot turn text into a special token.
-        fold = self.folds_case
-        words = [(text.lower() if fold and b"<|" not in text else text).split() for text in texts]
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := json.loads(tokenizer_json)["model"].get("end_of_word_suffix"):
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        """Word number n has the ids from `at[n]` up to `at[n + 1]`."""
+        self.known = {"": 0}
+        self.ids, self.at = np.zeros(0, "<u4"), np.zeros(2, np.int64)
+
+    def _keep(self, words: Sequence[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.at = np.concatenate([self.at, self.at[-1] + ends])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _encode_apart(self, words: Sequence[str]) -> None:
+        for some in batched(words, WORDS_AT_ONCE):
+            coded = [c.ids for c in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            ends = np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded)))
+            self._keep(some, np.fromiter(chain.from_iterable(coded), "<u4"), ends)
+
+    def _encode_letters(self, words: Sequence[str]) -> None:
+        """Words of letters alone, many in one text, cut after each id that ends a word."""
+        for some in batched(words, WORDS_AT_ONCE):
+            coded = self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)
+            ids = np.array(coded[0].ids, "<u4")
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(some):
+                self._keep(some, ids, ends)
+            else:  # some letters turn into a letter and a mark, which end a word each
+                self._encode_apart(some)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode different words that are not known yet."""
+        self._encode_letters([w for w in words if w.isalpha()])
+        ended, stems, others = [], [], []
+        for word in words:
+            if not word.isalpha():
+                stem = word.rstrip(PUNCTUATION)
+                if len(stem) < len(word) and stem[-1:].isascii() and stem[-1:].isalnum():
+                    ended.append(word)
+                    stems.append(stem)
+                else:
+                    others.append(word)
+        parts = set(stems).union(w[len(s):] for w, s in zip(ended, stems)) - self.known.keys() - set(others)
+        self._encode_letters([w for w in parts if w.isalpha()])
+        self._encode_apart(others + [w for w in parts if not w.isalpha()])
+        pairs = np.array([(self.known[s], self.known[w[len(s):]]) for w, s in zip(ended, stems)], np.int64)
+        ids, ends = self._look_up(pairs.reshape(-1))
+        self._keep(ended, ids, ends[1::2])
+
+    def _look_up(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of numbered words, end to end, and where each word ends."""
+        lengths = np.diff(self.at)[numbers]
+        ends = np.cumsum(lengths)
+        cells = np.repeat(self.at[numbers] - ends + lengths, lengths)
+        cells += np.arange(len(cells))
+        return self.ids[cells], ends
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and where each text ends. NULL counts as empty."""
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = list(set().union(*words) - self.known.keys())
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        lengths = np.array([len(c) for c in coded], np.int64)
-        flat = np.fromiter((i for c in coded for i in c.ids), "<u4", int(lengths.sum())).tobytes()
-        ends = (4 * np.cumsum(lengths)).tolist()
-        self.known.update(zip(new, (flat[a:b] for a, b in zip([0, *ends], ends))))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+            self._forget()
+        texts = pc.fill_null(texts, "")
+        if self.folds_case:
+            # Not where it could turn text into a special token.
+            texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        different = words.dictionary.to_pylist()
+        self._learn([w for w in different if w not in self.known])
+        numbers = np.fromiter(map(self.known.__getitem__, different), np.int64, len(different))
+        ids, ends = self._look_up(numbers[words.indices.to_numpy()])
+        offsets = split.offsets.to_numpy()
+        return ids, np.concatenate([[0], ends])[offsets[1:] - offsets[0]]
 
 
 @lru_cache(maxsize=1)
@@ -77,7 +146,6 @@ def write_tokens(
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()
-    end = np.array([end_id], "<u4").tobytes()
 
     def segments(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -85,11 +153,12 @@ def write_tokens(
         part, number, start = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             for piece in pieces(batch, "text", SEGMENT_BYTES):
-                ids = [x + end for x in encoder.encode(byte_rows(piece.column("text")))]
-                lengths = np.array([len(x) // 4 for x in ids], np.uint32)
-                n = int(lengths.sum())
+                ids, ends = encoder.encode(piece.column("text"))
+                ids = np.insert(ids, ends, end_id)
+                lengths = (np.diff(ends, prepend=0) + 1).astype(np.uint32)
+                n = len(ids)
                 row = [part, number, start, n, piece.column("id").to_pylist(), pfor.encode(lengths),
-                       pfor.encode(np.frombuffer(b"".join(ids), "<u4"))]
+                       pfor.encode(ids)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([v], t) for v, t in zip(row, (pa.int32(), pa.int32(), pa.int64(), pa.int64(),
                                                             pa.list_(pa.int64()), pa.binary(), pa.binary()))],
