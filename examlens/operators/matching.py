@@ -288,7 +288,7 @@ def compare_programs_all_pairs(
     share a close program name produce work and rows.
     """
     check_metric(metric)
-    means = program_means(facts, more_than).where(F.col("metric") == metric)
+    means = program_means(facts, more_than, [metric])
     progs = (
         means.join(institutions.select("institution").distinct(), "institution", "left_semi")
         .where(F.col("program").isNotNull())

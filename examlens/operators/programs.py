@@ -3,13 +3,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from examlens.functions.stats import round_half_away
 from examlens.functions.text import name_key, title_case
 from examlens.operators.aggregates import rounded_means
-from examlens.schema import DEFAULT_METRIC, check_metric
+from examlens.schema import DEFAULT_METRIC, SCORE_COLUMNS, check_metric
 
 PROGRAM_MIN_EXCLUSIVE = 10
 OFFERING_MIN_EXCLUSIVE = 20
@@ -20,11 +22,13 @@ def _program_order():
     return [F.desc_nulls_last("mean"), F.asc_nulls_last("program")]
 
 
-def program_means(facts: DataFrame, more_than: int = PROGRAM_MIN_EXCLUSIVE) -> DataFrame:
+def program_means(
+    facts: DataFrame, more_than: int = PROGRAM_MIN_EXCLUSIVE, metrics: Sequence[str] = SCORE_COLUMNS
+) -> DataFrame:
     """Rounded mean and rows of every (institution, program) with more than
-    `more_than` rows, all years pooled, for all six metrics; `position` ranks
+    `more_than` rows, all years pooled, for each of `metrics`; `position` ranks
     programs within (institution, metric)."""
-    means = rounded_means(facts, ["institution", "program"], more_than)
+    means = rounded_means(facts, ["institution", "program"], more_than, metrics)
     w = Window.partitionBy("institution", "metric").orderBy(*_program_order())
     return means.select(
         "institution",

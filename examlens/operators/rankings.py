@@ -8,6 +8,8 @@ offering), never over student rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from examlens.functions.patterns import contains_pattern, regex_flag
 from examlens.functions.stats import round_half_away
 from examlens.operators.aggregates import metric_sums, rounded_means
 from examlens.operators.dimensions import latest_year
-from examlens.schema import DEFAULT_METRIC, check_metric
+from examlens.schema import DEFAULT_METRIC, SCORE_COLUMNS, check_metric
 
 INSTITUTION_MIN_EXCLUSIVE = 30
 OFFERING_MIN_EXCLUSIVE = 20
@@ -36,9 +38,11 @@ def offering_order() -> list[Column]:
     return [F.desc_nulls_last("mean"), F.asc_nulls_last("institution"), F.asc_nulls_last("program")]
 
 
-def rank_institutions_all_years(facts: DataFrame, more_than: int = INSTITUTION_MIN_EXCLUSIVE) -> DataFrame:
-    """Full institution league tables for every non-NULL year and metric."""
-    means = rounded_means(facts.where(F.col("year").isNotNull()), ["year", "institution"], more_than)
+def rank_institutions_all_years(
+    facts: DataFrame, more_than: int = INSTITUTION_MIN_EXCLUSIVE, metrics: Sequence[str] = SCORE_COLUMNS
+) -> DataFrame:
+    """Full institution league tables for every non-NULL year and each of `metrics`."""
+    means = rounded_means(facts.where(F.col("year").isNotNull()), ["year", "institution"], more_than, metrics)
     w = Window.partitionBy("year", "metric").orderBy(*institution_order())
     return means.select(
         F.col("year").cast("int").alias("year"),
@@ -184,7 +188,7 @@ def institution_rank_history(facts: DataFrame, metric: str = DEFAULT_METRIC) ->
     """Each ranked institution's position per year and its change from the
     previous year (NULL when not ranked in year - 1)."""
     check_metric(metric)
-    ranks = rank_institutions_all_years(facts).where(F.col("metric") == metric)
+    ranks = rank_institutions_all_years(facts, metrics=[metric])
     ranked = ranks.groupBy("year").agg(F.count(F.lit(1)).cast("int").alias("ranked"))
     named = ranks.where(F.col("institution").isNotNull()).select("institution", "year", "position")
     prev = named.select(

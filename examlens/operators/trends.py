@@ -10,6 +10,8 @@ batch of logged requests, is then a join of the (small) selections with those
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,14 +80,14 @@ def region_yearly_stats(facts: DataFrame, regions: DataFrame) -> DataFrame:
     return _stats_out(stats, ["region"])
 
 
-def cohort_base(facts: DataFrame) -> DataFrame:
+def cohort_base(facts: DataFrame, metrics: Sequence[str] = SCORE_COLUMNS) -> DataFrame:
     """Mergeable moments per (institution, raw department, year): rows, and per
     metric the non-NULL count, the exact sum and the sum of squared deviations
     (M2). One scan with partial aggregation; the result has one row per
     institution, department spelling and year, and feeds both the institution
     profiles and every cohort's statistics."""
     aggs = [F.count(F.lit(1)).alias("n")]
-    for m in SCORE_COLUMNS:
+    for m in metrics:
         aggs += [
             F.count(m).alias(f"cnt__{m}"),
             F.sum(m).alias(f"sum__{m}"),
@@ -113,8 +115,8 @@ def profiles_from_base(base: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
-def stats_from_base(base: DataFrame, regions: DataFrame) -> DataFrame:
-    """Every cohort's statistics from `cohort_base`.
+def stats_from_base(base: DataFrame, regions: DataFrame, metrics: Sequence[str] = SCORE_COLUMNS) -> DataFrame:
+    """Every cohort's statistics from `cohort_base` (of the same `metrics`).
 
     Moments are fanned out to the three cohort levels (institution, the
     region whose department list holds the raw department, nation) and merged
@@ -137,10 +139,10 @@ def stats_from_base(base: DataFrame, regions: DataFrame) -> DataFrame:
         "*", F.col("tag.kind").alias("kind"), F.col("tag.cohort").alias("cohort")
     ).drop("tag")
     w = Window.partitionBy("kind", "cohort", "year")
-    for m in SCORE_COLUMNS:
+    for m in metrics:
         fanned = fanned.withColumn(f"all_mean__{m}", F.sum(f"sum__{m}").over(w) / F.sum(f"cnt__{m}").over(w))
     merged_aggs = [F.sum("n").alias("n")]
-    for m in SCORE_COLUMNS:
+    for m in metrics:
         mean_i = F.col(f"sum__{m}") / F.col(f"cnt__{m}")
         spread = F.when(
             F.col(f"cnt__{m}") > 0,
@@ -152,7 +154,7 @@ def stats_from_base(base: DataFrame, regions: DataFrame) -> DataFrame:
             F.when(cnt >= 2, F.sqrt(F.greatest(F.sum(spread), F.lit(0.0)) / (cnt - 1))).alias(f"sd__{m}"),
         ]
     merged = fanned.groupBy("kind", "cohort", "year").agg(*merged_aggs)
-    long = unpivot_metrics(merged, ["kind", "cohort", "year", "n"], ["mean", "sd"], SCORE_COLUMNS)
+    long = unpivot_metrics(merged, ["kind", "cohort", "year", "n"], ["mean", "sd"], metrics)
     return _stats_out(with_interval(long), ["kind", "cohort"])
 
 
@@ -218,20 +220,22 @@ def cohort_trends(
     selections: DataFrame,
     profiles: DataFrame | None = None,
     stats: DataFrame | None = None,
+    metrics: Sequence[str] = SCORE_COLUMNS,
 ) -> DataFrame:
     """Trend rows (role, label, year, stats) for every selection at once.
 
     `profiles` and `stats` may be passed when already computed
     (`institution_profiles`, `cohort_stats`) to avoid reading the facts again.
+    `metrics` are those that the selections ask for; no other score is read.
     """
     if profiles is None or stats is None:
         # Profiles and statistics share one reduction of the facts, which is
         # small (one row per institution, department spelling and year) and
         # is materialised once in the shared checkpoint folder.
         checkpoint_root(facts.sparkSession)
-        base = cohort_base(facts).checkpoint()
+        base = cohort_base(facts, metrics).checkpoint()
         profiles = profiles if profiles is not None else profiles_from_base(base, regions)
-        stats = stats if stats is not None else stats_from_base(base, regions)
+        stats = stats if stats is not None else stats_from_base(base, regions, metrics)
     wanted = selection_cohorts(selections, profiles)
     joined = wanted.join(
         stats,
@@ -256,7 +260,7 @@ def cohort_trend(
     """Yearly means with 95% intervals for an institution, its region, the
     nation and an optional peer. One row per cohort role and year with rows."""
     sel = single_selection(facts.sparkSession, metric, institution, peer)
-    return cohort_trends(facts, regions, sel).drop("selection_id")
+    return cohort_trends(facts, regions, sel, metrics=[metric]).drop("selection_id")
 
 
 def _kpi_aggs() -> list:

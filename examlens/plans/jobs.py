@@ -17,6 +17,7 @@ from examlens.plans import defaults, requests
 from examlens.schema import DEFAULT_METRIC
 from examlens.session import scratch_path, ship_package
 from examlens.sources import extracts, store
+from examlens.sources.scratch import materialize
 from examlens.sources.tables import Tables
 
 
@@ -121,13 +122,21 @@ def loaded_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return recodes.apply_recodes(extracts.ingest_extract_files(t.extract_lines), t.recode_rules)
 
 
-def write_load_reports(lines: DataFrame, rules: DataFrame, table_path: str) -> None:
-    """Reports kept beside a loaded table: skipped files, quarantined lines
-    and the per-rule recode audit (each a small table, rewritten per load)."""
+def load_lines(lines: DataFrame, rules: DataFrame, table_path: str) -> None:
+    """Replace the stored fact table with the recoded rows of `lines`, and write
+    the reports kept beside it: skipped files, quarantined lines and the
+    per-rule recode audit (each a small table, rewritten per load).
+
+    Lines are parsed once, into a scratch table that the fact table and the
+    reports read their columns of.
+    """
+    parsed = materialize(extracts.parse_lines(lines), "parsed_lines")
+    rows = extracts.fact_rows(parsed)
+    store.write_fact_table(recodes.apply_recodes(rows, rules), table_path)
     base = table_path.rstrip("/")
     store.write_report(extracts.skipped_files(lines), base + "_skipped_files")
-    store.write_report(extracts.quarantine_bad_lines(lines), base + "_quarantine")
-    store.write_report(recodes.recode_audit(extracts.ingest_extract_files(lines), rules), base + "_recode_audit")
+    store.write_report(extracts.quarantined(parsed), base + "_quarantine")
+    store.write_report(recodes.recode_audit(rows, rules), base + "_recode_audit")
 
 
 def load_fact_table(
@@ -139,9 +148,10 @@ def load_fact_table(
     stored table."""
     t = _t(spark, base_dir)
     path = table_path or scratch_path(spark, "fact_table")
-    store.write_fact_table(loaded_rows(spark, base_dir), path)
     if reports:
-        write_load_reports(t.extract_lines, t.recode_rules, path)
+        load_lines(t.extract_lines, t.recode_rules, path)
+    else:
+        store.write_fact_table(loaded_rows(spark, base_dir), path)
     return store.read_fact_table(spark, path)
 
 
@@ -153,9 +163,7 @@ def load_fact_table_from_folder(
     write the skipped-file report beside it. Returns the stored table."""
     from examlens.sources.files import read_extract_lines
 
-    lines = read_extract_lines(spark, folder, name_glob)
-    store.write_fact_table(recodes.apply_recodes(extracts.ingest_extract_files(lines), rules), table_path)
-    write_load_reports(lines, rules, table_path)
+    load_lines(read_extract_lines(spark, folder, name_glob), rules, table_path)
     return store.read_fact_table(spark, table_path)
 
 

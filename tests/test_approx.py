@@ -48,6 +48,13 @@ def test_quartiles_and_deciles(spark, sf001):
         assert rank_ok(national[(r.year, r.metric)], r.value, r.percentile / 100, 0.005)
 
 
+def test_popular_programs_count_every_taker(spark):
+    # Made up for the test.
+    takers = [(2020, " Derecho "), (2020, "DERECHO"), (2020, "Medicina"), (2020, "Arte"), (2020, None), (None, "Arte"), (2021, "Arte")]
+    got = approx.approx_popular_programs(spark.createDataFrame(takers, "year int, program string"), k=2)
+    assert sorted(tuple(r) for r in got.collect()) == [(2020, 1, "DERECHO", 2), (2020, 2, "ARTE", 1), (2021, 1, "ARTE", 1)]
+
+
 def test_distinct_students_and_popular_programs(spark, sf001):
     facts = Tables(spark, sf001).exam_scores
     exact = {(r.institution, r.year): (r.rows, r.students) for r in facts.groupBy("institution", "year").agg(

@@ -32,6 +32,21 @@ def test_year_and_columns_reach_the_scan(spark, sf001):
     assert sorted(c.split(":")[0] for c in read.split(",")) == ["institution", "score_global", "year"]
 
 
+def test_only_the_wanted_score_is_read(spark, sf001):
+    from examlens.operators import matching
+
+    t = Tables(spark, sf001)
+    facts = t.exam_scores
+    institutions = facts.select("institution").distinct()
+    for df in (
+        rankings.institution_rank_history(facts, "score_global"),
+        trends.cohort_base(facts, ["score_global"]),
+        matching.program_means(facts, metrics=["score_global"]).join(institutions, "institution", "left_semi"),
+    ):
+        read = " ".join(re.findall(r"ReadSchema: struct<([^>]*)>", plan(df)))
+        assert set(re.findall(r"score_\w+", read)) == {"score_global"}
+
+
 def test_institution_filter_pushed(spark, sf001):
     facts = Tables(spark, sf001).exam_scores
     p = plan(programs.top_programs(facts, "score_global", defaults.INSTITUTION))
