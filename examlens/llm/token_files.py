@@ -33,6 +33,9 @@ SEGMENT_BYTES = 8 << 20
 WORDS_AT_ONCE = 30_000
 #: Marks whose ids stay the same after any letter or digit.
 PUNCTUATION = ".,;:!?"
+#: Text that must reach the tokenizer in its own case: lower-casing could make a
+#: special token, and some marks join a small letter but not its capital.
+KEEPS_CASE = r"<\||[\x{300}-\x{36f}]"
 
 SEGMENT_SCHEMA = (
     "part int, segment int, part_start long, n_tokens long, doc_ids array<bigint>, lengths binary, tokens binary"
@@ -116,8 +119,7 @@ class WordEncoder:
             self._forget()
         texts = pc.fill_null(texts, "")
         if self.folds_case:
-            # Not where it could turn text into a special token.
-            texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+            texts = pc.if_else(pc.match_substring_regex(texts, KEEPS_CASE), texts, pc.ascii_lower(texts))
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         different = words.dictionary.to_pylist()

@@ -36,7 +36,8 @@ def test_files_hold_what_the_tokenizer_gives(spark, tokenizer_file, monkeypatch)
     monkeypatch.setattr(token_files, "SEGMENT_BYTES", 200)
     texts = ["Don't STOP", None, "", "  a\u00a0b\u2003c\x1cd \x85", "<|endoftext|> <|ENDOFTEXT|>x", "e\u0301 \u0301x ΑΣ Σ", "İstanbul\r\n\x0b\x0c",
              "word " * 40_000, "12345 !?", "don't stop",
-             "stop, stop! 12. \u0130. \u0958, caf\u00e9!! (a). x's. '. a.b, <|endoftext|>.", "\u0130x again"]
+             "stop, stop! 12. \u0130. \u0958, caf\u00e9!! (a). x's. '. a.b, <|endoftext|>.", "\u0130x again",
+             "H\u0331arf h\u0331arf", "J\u030c, STOP"]
     rows = [(31 * i % 17 - 5, t) for i, t in enumerate(texts)]
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, ids int")
     path = scratch_path(spark, "tokens")
