@@ -22,12 +22,17 @@ SEED_WORDS = 5
 MIN_COVERAGE = 0.8
 #: Benchmark words that tasks hold at once. A larger benchmark is searched in several passes.
 BENCHMARK_WORDS = 2_000_000
-WORD = re.compile(r"\w+")
+#: Scripts written without spaces: Thai to Myanmar, Khmer, kana and Han.
+UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+ASCII_WORD = re.compile(r"\w+")
+WORD = re.compile(rf"[^\W{UNSPACED}]+|(?=\w)[{UNSPACED}]")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    """Runs of letters and digits in lower case; single characters in scripts without spaces."""
+    text = (text or "").lower()
+    return (ASCII_WORD if text.isascii() else WORD).findall(text)
 
 
 def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
@@ -73,32 +78,47 @@ def tile(item: np.ndarray, text: np.ndarray, shortest: int) -> int:
     return int((~free_item & (item >= 0)).sum())
 
 
+class Seeds:
+    """The runs of `length` words in some of the items, sorted by hash."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]], owners: list[int], length: int):
+        self.length = length
+        hashes = [window_hashes(items[i][1], length) for i in owners]
+        seeds = np.concatenate(hashes)
+        owner = np.repeat(owners, [len(h) for h in hashes])
+        place = np.concatenate([np.arange(len(h)) for h in hashes])
+        order = np.argsort(seeds, kind="stable")
+        self.seeds, self.owner, self.place = seeds[order], owner[order], place[order]
+
+
 class Benchmark:
-    """Items with an index of their seeds."""
+    """Items with an index of their seeds. An item shorter than a seed is a seed as a whole."""
 
     def __init__(self, items: Iterable[tuple[int, str]], seed_words: int):
-        self.seed_words = seed_words
         self.numbers: dict[str, int] = {}
         self.items = [(i, np.array([self.numbers.setdefault(w, len(self.numbers)) for w in words_of(text)], np.int64))
                       for i, text in items]
-        hashes = [window_hashes(words, seed_words) for _, words in self.items]
-        seeds = np.concatenate([np.zeros(0, np.uint64), *hashes])
-        owner = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
-        place = np.concatenate([np.zeros(0, int), *(np.arange(len(h)) for h in hashes)])
-        order = np.argsort(seeds, kind="stable")
-        self.seeds, self.owner, self.place = seeds[order], owner[order], place[order]
+        owners = defaultdict(list)
+        for i, (_, words) in enumerate(self.items):
+            if len(words):
+                owners[min(seed_words, len(words))].append(i)
+        self.indexes = [Seeds(self.items, mine, length) for length, mine in owners.items()]
 
     def found_in(self, text: str | None, min_coverage: float) -> Iterator[tuple[int, int, int]]:
         """Item id, covered words and all words of each item that `text` holds."""
         numbers = np.array([self.numbers.get(w, -1) for w in words_of(text)], np.int64)
-        n = self.seed_words
+        for index in self.indexes:
+            yield from self._found_by(index, numbers, min_coverage)
+
+    def _found_by(self, index: Seeds, numbers: np.ndarray, min_coverage: float) -> Iterator[tuple[int, int, int]]:
+        n = index.length
         starts = _runs(numbers >= 0, n)
         hashes = window_hashes(numbers, n)[starts]
-        first, last = (np.searchsorted(self.seeds, hashes, side) for side in ("left", "right"))
+        first, last = (np.searchsorted(index.seeds, hashes, side) for side in ("left", "right"))
         starts, first, count = starts[last > first], first[last > first], (last - first)[last > first]
         # One entry for each seed of an item met at a place of the text.
         entry = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-        at, owner, place = np.repeat(starts, count), self.owner[entry], self.place[entry]
+        at, owner, place = np.repeat(starts, count), index.owner[entry], index.place[entry]
         for i in np.unique(owner).tolist():
             item_id, item = self.items[i]
             mine = owner == i
@@ -136,8 +156,9 @@ def benchmark_passages(
     """Every document and benchmark item of which it holds at least
     `min_coverage`: both ids, `covered_words` and `item_words`.
 
-    Words are runs of letters and digits, in lower case. Items shorter than a
-    seed are common speech and are not looked for; NULL texts hold nothing.
+    Words are runs of letters and digits, in lower case; in scripts without
+    spaces each character is one. An item shorter than a seed is held where all
+    its words stand in a row. NULL texts and items without words match nothing.
     Each pass over the documents carries one bounded block of the benchmark.
     """
     schema = f"{id_column} long, {item_id} long, covered_words int, item_words int"

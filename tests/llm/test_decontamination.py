@@ -39,3 +39,13 @@ def test_longest_tiles_are_laid_first():
     item, text = np.array([1, 2, 3, 4, 5, 6, 7, 8]), np.array([1, 2, 3, 9, 2, 3, 4, 5, 6, 9, 7, 8])
     assert decontamination.tile(item, text, 3) == 5
     assert decontamination.tile(item, text, 2) == 7
+
+
+def test_items_shorter_than_a_seed(spark):
+    items = ["Who wrote Faust?", "Why", "水の沸点は何度ですか", "?!", "น้ำเดือดที่กี่องศา"]
+    texts = ["who wrote faust", "So, WHO wrote: Faust? Goethe.", "who wrote the faust", "问：水の沸点は何度ですか。百度", "why not",
+             "水の点", "น้ำเดือดที่กี่องศาเซลเซียส"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_passages(table, bench).collect()}
+    assert found == {(0, 0), (1, 0), (3, 2), (4, 1), (6, 4)}
