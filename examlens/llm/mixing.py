@@ -84,29 +84,24 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
     return np.concatenate([split_quotas(taken, left, rng), split_quotas(quotas - taken, shards - left, rng)])
 
 
-def draw_mix(
-    documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, most: float = 2.0,
-    shards: int = 64, seed: int = 17, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
-) -> DataFrame:
-    """Decide how often a mix of `share` times the corpus's words takes each document.
+def _stray(id_column: str, text_column: str) -> Column:
+    """What tells documents without an id apart; NULL, which hashes skip, for all others."""
+    return F.when(F.col(id_column).isNull(), F.xxhash64(text_column))
 
-    Sources in code point order, NULL last, weigh `weights`, repeated as
-    needed; no source gives more than `most` times its size. Returns a row per
-    document: its id, `size` (words), `source_size`, `target` (its source's)
-    and `draws`, an array of the shard and the place in the shard's local order
-    (`shard`, `place`) of each time it is taken. Documents without words weigh
-    nothing and come with their blocks. Rows that repeat an id are drawn alike.
-    Reruns give the same mix.
 
-    The plan on the driver has a number per source and block: sources are the
-    few names that a mix is written for, not hosts or authors.
-    """
-    spark = documents.sparkSession
-    block = F.pmod(F.xxhash64(F.lit(seed), F.col(id_column)), F.lit(BLOCKS)).cast("int")
-    sized = materialize(
-        documents.select(id_column, F.col(source_column).cast("string").alias("source"), block.alias("block"),
-                         word_count(F.col(text_column)).alias("size")),
-        "document_sizes")
+def _block(seed: int, id_column: str, stray: Column) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), F.col(id_column), stray), F.lit(BLOCKS)).cast("int")
+
+
+def _draws(seed: int, id_column: str, stray: Column) -> Column:
+    return F.transform("mix_shards", lambda s, i: F.struct(
+        s.alias("shard"), F.xxhash64(F.lit(seed), i, F.col(id_column), stray).alias("place")))
+
+
+def plan_mix(
+    sized: DataFrame, weights: Sequence[float], share: float, most: float, shards: int, seed: int,
+) -> DataFrame:
+    """The shards that each block of a source goes to, given the `source`, `block` and `size` of all documents."""
     totals = sized.groupBy("source", "block").agg(F.sum("size").alias("n")).collect()
     names = sorted({r["source"] for r in totals}, key=lambda s: (s is None, s or ""))
     place = {s: i for i, s in enumerate(names)}
@@ -125,23 +120,59 @@ def draw_mix(
         for b, s in zip(order.tolist(), np.repeat(np.arange(shards), quotas[:, i]).tolist()):
             shard_of[b].append(s)
         plan += [(name, b, int(sizes[i]), float(targets[i]), s) for b, s in shard_of.items()]
-    plan = spark.createDataFrame(
-        plan, "name string, number int, source_size long, target double, shards array<int>")
-    draws = F.transform("shards", lambda s, i: F.struct(
-        s.alias("shard"), F.xxhash64(F.lit(seed), i, F.col(id_column)).alias("place")))
+    return sized.sparkSession.createDataFrame(
+        plan, "mix_source string, mix_block int, source_size long, target double, mix_shards array<int>")
+
+
+def _size_documents(documents: DataFrame, seed: int, id_column: str, text_column: str, source_column: str) -> DataFrame:
+    stray = _stray(id_column, text_column)
+    return materialize(
+        documents.select(id_column, F.col(source_column).cast("string").alias("source"), stray.alias("stray"),
+                         _block(seed, id_column, stray).alias("block"), word_count(F.col(text_column)).alias("size")),
+        "document_sizes")
+
+
+def draw_mix(
+    documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, most: float = 2.0,
+    shards: int = 64, seed: int = 17, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
+) -> DataFrame:
+    """Decide how often a mix of `share` times the corpus's words takes each document.
+
+    Sources in code point order, NULL last, weigh `weights`, repeated as
+    needed; no source gives more than `most` times its size. Returns a row per
+    document: its id, `size` (words), `source_size`, `target` (its source's)
+    and `draws`, an array of the shard and the place in the shard's local order
+    (`shard`, `place`) of each time it is taken. Documents without words weigh
+    nothing and come with their blocks. Rows that repeat an id are drawn alike.
+    Reruns give the same mix.
+
+    The plan on the driver has a number per source and block: sources are the
+    few names that a mix is written for, not hosts or authors.
+    """
+    sized = _size_documents(documents, seed, id_column, text_column, source_column)
+    plan = plan_mix(sized, weights, share, most, shards, seed)
     # BLOCKS rows per source.
     return sized.join(
-        F.broadcast(plan), F.col("source").eqNullSafe(F.col("name")) & (F.col("block") == F.col("number"))
-    ).select(id_column, "size", "source_size", "target", draws.alias("draws"))
+        F.broadcast(plan), F.col("source").eqNullSafe(F.col("mix_source")) & (F.col("block") == F.col("mix_block"))
+    ).select(id_column, "size", "source_size", "target", _draws(seed, id_column, F.col("stray")).alias("draws"))
 
 
-def mix_documents(documents: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+def mix_documents(
+    documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, most: float = 2.0,
+    shards: int = 64, seed: int = 17, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
+) -> DataFrame:
     """The documents of the mix, each as often as it is taken, brought into
     their shards and shuffled there. Options are those of `draw_mix`.
 
-    The columns are those of `documents`. Rows with a NULL id are not drawn.
+    The columns are those of `documents`. Rows with a NULL id are drawn by
+    their text.
     """
-    draws = draw_mix(documents, id_column=id_column, **options)
-    taken = draws.dropDuplicates([id_column]).select(id_column, F.inline("draws").alias("mix_shard", "mix_place"))
-    mixed = documents.join(taken, id_column)
+    sized = _size_documents(documents, seed, id_column, text_column, source_column)
+    plan = plan_mix(sized, weights, share, most, shards, seed).drop("source_size", "target")
+    stray = _stray(id_column, text_column)
+    mixed = documents.join(
+        F.broadcast(plan),
+        F.col(source_column).cast("string").eqNullSafe(F.col("mix_source"))
+        & (_block(seed, id_column, stray) == F.col("mix_block")),
+    ).select(*documents.columns, F.inline(_draws(seed, id_column, stray)).alias("mix_shard", "mix_place"))
     return mixed.repartition("mix_shard").sortWithinPartitions("mix_shard", "mix_place").select(*documents.columns)

@@ -44,3 +44,11 @@ def test_documents_of_the_mix(spark):
     counts = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
     assert counts == {k: n for k, n in draws.items() if n}
     assert mixing.mix_documents(docs.limit(0)).count() == 0
+
+
+def test_documents_without_an_id_are_mixed_too(spark):
+    docs = spark.createDataFrame(
+        [(None if i % 2 else i, f"text number {i}", "a") for i in range(400)], "doc_id long, text string, source string")
+    texts = [r.text for r in mixing.mix_documents(docs, share=0.5).where("doc_id IS NULL").collect()]
+    assert 50 < len(texts) < 150 and len(set(texts)) == len(texts)
+    assert mixing.mix_documents(docs, share=2.0).count() == 800
