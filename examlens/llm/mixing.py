@@ -24,6 +24,8 @@ from examlens.sources.scratch import materialize
 
 #: Blocks per source. The plan has so many rows per source, whatever the size of the corpus.
 BLOCKS = 1024
+#: Text bytes that a shard holds, about, unless the number of shards is given.
+SHARD_BYTES = 16 << 20
 WEIGHTS = (5, 2, 1)
 
 
@@ -99,20 +101,23 @@ def _draws(seed: int, id_column: str, stray: Column) -> Column:
 
 
 def plan_mix(
-    sized: DataFrame, weights: Sequence[float], share: float, most: float, shards: int, seed: int,
+    sized: DataFrame, weights: Sequence[float], share: float, most: float, shards: int | None, seed: int,
 ) -> DataFrame:
-    """The shards that each block of a source goes to, given the `source`, `block` and `size` of all documents."""
-    totals = sized.groupBy("source", "block").agg(F.sum("size").alias("n")).collect()
+    """The shards that each block of a source goes to, given the `source`, `block`, `size` and `bytes` of all documents."""
+    totals = sized.groupBy("source", "block").agg(F.sum("size").alias("n"), F.sum("bytes").alias("bytes")).collect()
     names = sorted({r["source"] for r in totals}, key=lambda s: (s is None, s or ""))
     place = {s: i for i, s in enumerate(names)}
-    words = np.zeros((len(names), BLOCKS), np.int64)
+    words, text_bytes = np.zeros((2, len(names), BLOCKS), np.int64)
     for r in totals:
         words[place[r["source"]], r["block"]] = r["n"]
+        text_bytes[place[r["source"]], r["block"]] = r["bytes"]
     sizes = words.sum(axis=1)
     targets = target_sizes(sizes, np.resize(np.array(weights, float), len(names)), share, most)
 
     rng = np.random.default_rng(seed)
     drawn = [draw_blocks(w, t, rng) for w, t in zip(words, targets)]
+    if shards is None:
+        shards = 1 + sum(int(b[d].sum()) for b, d in zip(text_bytes, drawn)) // SHARD_BYTES
     quotas = split_quotas(np.array([len(d) for d in drawn], np.int64), shards, rng)
     plan = []
     for i, (name, order) in enumerate(zip(names, drawn)):
@@ -128,13 +133,14 @@ def _size_documents(documents: DataFrame, seed: int, id_column: str, text_column
     stray = _stray(id_column, text_column)
     return materialize(
         documents.select(id_column, F.col(source_column).cast("string").alias("source"), stray.alias("stray"),
-                         _block(seed, id_column, stray).alias("block"), word_count(F.col(text_column)).alias("size")),
+                         _block(seed, id_column, stray).alias("block"), word_count(F.col(text_column)).alias("size"),
+                         F.coalesce(F.octet_length(text_column), F.lit(0)).alias("bytes")),
         "document_sizes")
 
 
 def draw_mix(
     documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, most: float = 2.0,
-    shards: int = 64, seed: int = 17, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
+    shards: int | None = None, seed: int = 17, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
 ) -> DataFrame:
     """Decide how often a mix of `share` times the corpus's words takes each document.
 
@@ -159,7 +165,7 @@ def draw_mix(
 
 def mix_documents(
     documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, most: float = 2.0,
-    shards: int = 64, seed: int = 17, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
+    shards: int | None = None, seed: int = 17, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
 ) -> DataFrame:
     """The documents of the mix, each as often as it is taken, brought into
     their shards and shuffled there. Options are those of `draw_mix`.
@@ -175,4 +181,5 @@ def mix_documents(
         F.col(source_column).cast("string").eqNullSafe(F.col("mix_source"))
         & (_block(seed, id_column, stray) == F.col("mix_block")),
     ).select(*documents.columns, F.inline(_draws(seed, id_column, stray)).alias("mix_shard", "mix_place"))
-    return mixed.repartition("mix_shard").sortWithinPartitions("mix_shard", "mix_place").select(*documents.columns)
+    # A large shard is cut into several tasks.
+    return mixed.repartitionByRange("mix_shard", "mix_place").sortWithinPartitions("mix_shard", "mix_place").select(*documents.columns)

@@ -52,3 +52,15 @@ def test_documents_without_an_id_are_mixed_too(spark):
     texts = [r.text for r in mixing.mix_documents(docs, share=0.5).where("doc_id IS NULL").collect()]
     assert 50 < len(texts) < 150 and len(set(texts)) == len(texts)
     assert mixing.mix_documents(docs, share=2.0).count() == 800
+
+
+def test_shards_grow_in_number_and_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_BYTES", 500)
+    docs = spark.createDataFrame(rows(), "doc_id long, text string, source string")
+    assert len({d.shard for r in mixing.draw_mix(docs).collect() for d in r.draws}) > 64
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        assert mixing.mix_documents(docs, shards=1).select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.unset(coalesce)
