@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlens.llm import (
+    centroids,
     decontamination,
     impact_search,
     line_dedup,
@@ -17,6 +20,7 @@ from examlens.llm import (
     token_files,
     toxicity,
     url_filter,
+    vector_codes,
     warc,
 )
 from examlens.session import scratch_path, ship_package
@@ -129,3 +133,41 @@ def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     ship_package(spark)
     pages = read_table(spark, base_dir, "pages").select("page_id", "url")
     return url_filter.apply_url_rules(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def first_vectors(vectors: DataFrame, count: int, size: int, *order) -> np.ndarray:
+    """The first vectors in an order, as the rows of a matrix."""
+    rows = vectors.orderBy(*order, "vector").limit(count).select("vector").collect()
+    return np.array([r["vector"] for r in rows], np.int64).reshape(-1, size)
+
+
+def vector_clusters(spark: SparkSession, base_dir: str, clusters: int = 8, size: int = 64, rounds: int = 10) -> DataFrame:
+    """Cluster of every vector of 64 components, with the sums of squared
+    distances over its cluster and over all, and a digest of its centroid."""
+    ship_package(spark)
+    vectors = read_table(spark, base_dir, "embeddings").select(
+        "vec_id", impact_search.whole_numbers(F.col("embedding")).alias("vector")).where(F.size("vector") == size)
+    drawn = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256).asc_nulls_last()
+    found, final = centroids.cluster_vectors(vectors, first_vectors(vectors, clusters, size, drawn), rounds)
+    sums = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())
+    totals = [(i, sums[i], sum(sums.values()), hashlib.sha256(",".join(map(str, c)).encode()).hexdigest())
+              for i, c in enumerate(final.tolist()) if i in sums]
+    told = spark.createDataFrame(totals, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(told), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str, entries: int = 64, parts: int = 16, rounds: int = 2) -> DataFrame:
+    """Code of every vector, with its error, the error of all vectors with its
+    label, and a digest of the codebooks."""
+    ship_package(spark)
+    vectors = read_table(spark, base_dir, "embeddings").select(
+        "vec_id", "label", impact_search.whole_numbers(F.col("embedding"), 256).alias("vector")).where("vector IS NOT NULL")
+    smallest = vectors.orderBy(F.col("vec_id").asc_nulls_last(), "vector").select(F.size("vector")).first()
+    size = smallest[0] if smallest else parts
+    first = first_vectors(vectors.where(F.size("vector") == size), entries, size, F.col("vec_id").asc_nulls_last())
+    found, books = vector_codes.encode_vectors(vectors, first, parts, rounds)
+    by_label = found.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return found.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
