@@ -15,6 +15,7 @@ from examlens.llm import (
     impact_search,
     line_dedup,
     mixing,
+    passage_automata,
     simhash,
     suffix_dedup,
     token_files,
@@ -171,3 +172,11 @@ def compressed_vectors(spark: SparkSession, base_dir: str, entries: int = 64, pa
     digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
     return found.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def documents_without_repeated_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each document keeps when runs of 50 words of earlier documents go."""
+    ship_package(spark)
+    kept = passage_automata.drop_repeated_words(read_table(spark, base_dir, "documents").select("doc_id", "text"), length=50)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
+    return kept.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
