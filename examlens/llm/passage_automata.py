@@ -205,7 +205,8 @@ def _earlier_holders(stretches: DataFrame, length: int) -> DataFrame:
 
     found = stretches.mapInArrow(windows, "id long, copy long, anchor long, window long")
     first = found.groupBy("anchor", "window").agg(F.min("id").alias("holder"), F.max("id").alias("last")).where("holder < last")
-    return found.join(first.drop("last"), ["anchor", "window"]).where("holder < id").select("id", "copy", "holder").distinct()
+    # Written first: only a join of two plain inputs is split where a window is very common.
+    return found.join(materialize(first.drop("last"), "first_holders"), ["anchor", "window"]).where("holder < id").select("id", "copy", "holder").distinct()
 
 
 def repeated_spans(

@@ -25,8 +25,9 @@ from tokenizers import Tokenizer
 from examlens.llm import pfor
 from examlens.llm.arrow import pieces
 
-#: Different words whose ids a Python worker remembers before it starts anew.
-CACHED_WORDS = 1_500_000
+#: Different words whose ids a Python worker remembers before it starts anew
+#: (some 300 bytes each, which it keeps between tasks).
+CACHED_WORDS = 500_000
 #: Text bytes that one segment holds, about.
 SEGMENT_BYTES = 8 << 20
 #: Words that the tokenizer is given in one call; its results take some 500 bytes a word.

@@ -24,8 +24,10 @@ ORDERS = (4, 6, 8)
 HASH_BITS = 22
 #: Labelled texts that the classifier is fitted on, at most.
 MAX_TRAINING_ROWS = 6_000
-#: N-grams that enter the regression.
-SELECTED = 3_000
+#: N-grams that enter the regression, at most: those that tell the classes apart best.
+FEATURES = 3_000
+#: Text that is cut into n-grams at once, about; they take many times as much.
+PIECE_BYTES = 1 << 19
 SMOOTHING = 1.0
 RIDGE = 0.1
 STEPS = 300
@@ -87,28 +89,32 @@ def _norms(row: np.ndarray, rows: int) -> np.ndarray:
     return np.sqrt(np.maximum(1, np.bincount(row, minlength=rows)))
 
 
-def fit(texts: list[pa.Array], toxic: np.ndarray) -> Model:
+def fit(texts: list[pa.Array], toxic: np.ndarray, features: int = FEATURES) -> Model:
     """Fit the classifier in memory. Without examples of both classes there is
     nothing to tell apart, and every score is 0."""
     if len(np.unique(toxic)) < 2:
         return Model(np.zeros(0, np.int64), np.zeros(0), -500.0)
-    counts, at = np.zeros((2, 1 << HASH_BITS)), 0
+    counts, at = np.zeros((2, 1 << HASH_BITS), np.int32), 0
     for part in texts:
-        for features, row in ngrams(part):
-            keys = np.unique(row << HASH_BITS | features)
-            label, feature = toxic[at + (keys >> HASH_BITS)], keys & ((1 << HASH_BITS) - 1)
+        for hashed, row in ngrams(part):
+            keys = np.unique(row << HASH_BITS | hashed)
+            label, hashed = toxic[at + (keys >> HASH_BITS)], keys & ((1 << HASH_BITS) - 1)
             for side in (0, 1):
-                counts[side] += np.bincount(feature[label == side], minlength=1 << HASH_BITS)
+                np.add.at(counts[side], hashed[label == side], 1)
         at += len(part)
-    clean, bad = (c + SMOOTHING for c in counts)
-    ratio = np.log(bad / bad.sum()) - np.log(clean / clean.sum())
+    seen = np.flatnonzero(counts.any(0))
+    counts = counts[:, seen]
+    room = SMOOTHING * (1 << HASH_BITS)  # n-grams not seen count as smoothed, too
+    totals = counts.sum(1) + room
     n = np.bincount(toxic, minlength=2)
-    share = (counts[0] + counts[1]) / n.sum()
+    share = counts.sum(0) / n.sum()
     spread = np.sqrt(np.maximum(share * (1 - share), 1 / n.sum()) * (1 / n[0] + 1 / n[1]))
     telling = np.abs(counts[1] / n[1] - counts[0] / n[0]) / spread
-    chosen = np.sort(np.argsort(-telling, kind="stable")[:SELECTED])
-    chosen = chosen[counts[0][chosen] + counts[1][chosen] > 0]
-    model = Model(chosen, ratio[chosen], 0.0)
+    best = np.sort(np.argsort(-telling, kind="stable")[:features])
+    clean, bad = counts[:, best] + SMOOTHING
+    chosen, ratio = seen[best], np.log(bad / totals[1]) - np.log(clean / totals[0])
+    del counts, share, spread, telling
+    model = Model(chosen, ratio, 0.0)
     slots, at = model.slots(), 0
     scaled = np.zeros((len(toxic), len(chosen)), np.float32)
     for part in texts:
@@ -134,10 +140,11 @@ def _logistic_regression(rows: np.ndarray, label: np.ndarray) -> tuple[np.ndarra
 
 
 def train(
-    documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS,
+    documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, features: int = FEATURES,
     id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
 ) -> Model:
-    """Fit on at most `max_rows` labelled documents, chosen by a hash of their id.
+    """Fit on at most `max_rows` labelled documents, chosen by a hash of their
+    id, with weights for at most `features` n-grams.
 
     Rows of `labels` with a NULL id or a label other than 0 and 1 are left
     out. The sample's ids are few enough to reach every task, so only its own
@@ -152,9 +159,9 @@ def train(
 
     def fitted(batches):
         batches = list(batches)
-        parts = [p for b in batches for p in pieces(b, "text", 1 << 20)]
+        parts = [p for b in batches for p in pieces(b, "text", PIECE_BYTES)]
         toxic = np.concatenate([np.zeros(0, np.int64), *(b.column("label").to_numpy() for b in batches)]).astype(np.int64)
-        model = fit([p.column("text") for p in parts], toxic)
+        model = fit([p.column("text") for p in parts], toxic, features)
         yield pa.RecordBatch.from_arrays(
             [pa.array([x.astype(t).tobytes()]) for x, t in ((model.features, "<i8"), (model.weights, "<f8"))]
             + [pa.array([model.bias])], ["features", "weights", "bias"])
@@ -173,7 +180,7 @@ def toxicity(text: Column, model: Model) -> Column:
         slots = model.slots()
         for column in columns:
             batch = pa.RecordBatch.from_arrays([column], ["text"])
-            parts = [model.score(p.column(0), slots) for p in pieces(batch, "text", 2 << 20)]
+            parts = [model.score(p.column(0), slots) for p in pieces(batch, "text", PIECE_BYTES)]
             yield pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return scores(text)
