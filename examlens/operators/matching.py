@@ -1,30 +1,20 @@
 """Fuzzy matching of program names by Jaro distance.
 
-Candidate generation is exact and never enumerates all pairs. For a
-threshold D, a pair can only reach distance <= D if `m/|a| + m/|b| >= 2 - 3D`
-(the transposition term is at most 1). Matches pair equal characters, so
-`m` is bounded by the multiset overlap of the two names' characters: the
-shorter name (length s) must share at least `ceil(r * s)` characters with the
-longer one, `r = (2 - 3D) / 2` (0.625 for D = 0.25), and the lengths must
-satisfy `s / l >= 1 - 3D`.
-
-Each name becomes a set of tokens (character, occurrence number), so set
-overlap equals multiset overlap. Tokens are ordered globally by how many
-names hold them (rarest first). By the prefix-filter argument, if the
-shorter name's first `s - ceil(r*s) + 1` tokens all miss the longer name, the
-overlap is below `ceil(r*s)`. So joining every name's short prefix with the
-full token index of the other side finds every qualifying pair; the exact
-overlap and length bounds then prune further, and only the survivors are
-scored with the Jaro UDF, once per distinct name pair.
+Names are compared once for each distinct spelling, in blocks of alike names
+(see `examlens.functions.name_index`). Only blocks that may hold a similar pair
+meet, each pair of blocks in one row, and only pairs of names within the
+distance leave it. The work is dealt to tasks by the number of blocks.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from examlens.functions.jaro import jaro_distance
-from examlens.functions.text import characters, name_key, short_label, title_case
+from examlens.functions.name_index import block_summary, blocks_that_meet, name_blocks, similar_pairs
+from examlens.functions.text import name_key, short_label, title_case
 from examlens.operators.components import connected_components
 from examlens.operators.programs import (
     PROGRAM_MIN_EXCLUSIVE,
@@ -34,45 +24,48 @@ from examlens.operators.programs import (
 )
 from examlens.session import checkpoint_root
 from examlens.schema import check_metric
+from examlens.sources.scratch import materialize
 
 MAX_DISTANCE = 0.25
-_EPS = 1e-9
+# Blocks whose summaries are compared at once, and block pairs that a task works on, about.
+PAGE_BLOCKS = 4096
+TASK_PAIRS = 64
 
 
-def _overlap_ratio(max_distance: float) -> float:
-    r = (2.0 - 3.0 * max_distance) / 2.0
-    if r <= 0:
-        raise ValueError("max_distance must be below 2/3 for exact candidate pruning")
-    return r
+def _name_blocks(names: DataFrame) -> DataFrame:
+    """The distinct non-empty names in blocks: `block`, `names` and `summary`."""
 
+    def build(batches):
+        for batch in batches:
+            column = batch.column("name")
+            members = [column.take(pa.array(b)).to_pylist() for b in name_blocks(column.to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(members, pa.list_(pa.string())), pa.array([block_summary(m) for m in members], pa.list_(pa.int64()))],
+                ["names", "summary"])
 
-def _token_array(name: str):
-    """The name's tokens: each character tagged with its occurrence number."""
-    chars = characters(name)
-    return F.transform(
-        chars,
-        lambda c, i: F.concat(
-            c, F.lit("\u0001"), F.size(F.filter(F.slice(chars, 1, i + 1), lambda x: x == c)).cast("string")
-        ),
-    )
+    distinct = names.select("name").where(F.col("name") != "").distinct()
+    blocks = distinct.repartitionByRange(F.length("name"), "name").mapInArrow(build, "names array<string>, summary array<long>")
+    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "name_blocks")
 
 
-def _token_profiles(names: DataFrame, ratio: float) -> DataFrame:
-    """Per name: its length, all tokens, and its probe prefix (the rarest
-    `len - ceil(ratio * len) + 1` tokens, rarity counted over all names)."""
-    toks = names.select("name", F.explode(_token_array("name")).alias("token"))
-    freq = toks.groupBy("token").agg(F.count(F.lit(1)).alias("freq"))
-    per_name = toks.join(freq, "token").groupBy("name").agg(
-        F.array_sort(F.collect_list(F.struct("freq", "token"))).alias("ordered")
-    )
-    length = F.size("ordered")
-    keep = length - F.ceil(length * F.lit(ratio) - F.lit(_EPS)) + 1
-    return per_name.select(
-        "name",
-        length.alias("len"),
-        F.transform("ordered", lambda t: t["token"]).alias("toks"),
-        F.transform(F.slice("ordered", 1, keep), lambda t: t["token"]).alias("prefix"),
-    )
+def _meeting_blocks(left: DataFrame, right: DataFrame, pages: tuple[int, int], max_distance: float) -> DataFrame:
+    """Numbers of the blocks of two tables that may hold a similar pair."""
+
+    def paged(blocks: DataFrame, side: str, count: int) -> DataFrame:
+        return blocks.groupBy(F.pmod(F.xxhash64("block"), F.lit(count)).alias(f"{side}_page")).agg(
+            F.collect_list(F.struct("block", "summary")).alias(side))
+
+    def meet(batches):
+        for batch in batches:
+            for one, other in zip(batch.column("left"), batch.column("right")):
+                blocks, summaries = zip(*(
+                    (s.values.field("block"), np.stack(s.values.field("summary").to_numpy(zero_copy_only=False))) for s in (one, other)))
+                found = blocks_that_meet(*summaries, max_distance)
+                yield pa.RecordBatch.from_arrays([b.take(pa.array(f)) for b, f in zip(blocks, found)], ["left_block", "right_block"])
+
+    asked = paged(left, "left", pages[0]).withColumn("right_page", F.explode(F.sequence(F.lit(0), F.lit(pages[1] - 1))))
+    return asked.join(paged(right, "right", pages[1]), "right_page").select("left", "right").mapInArrow(
+        meet, "left_block long, right_block long")
 
 
 def similar_name_pairs(
@@ -85,58 +78,40 @@ def similar_name_pairs(
     """Every (a, b) with a from `names_a.name`, b from `names_b.name` and
     rounded Jaro distance from a to b at most `max_distance`.
 
-    Both inputs are single-column DataFrames of names; duplicates are ignored.
-    Two empty names are at distance 0. With `include_equal=False` pairs of
-    equal names are left out. `transpositions` is passed to `jaro_distance`;
-    the pruning bound holds for both modes (it assumes no transpositions).
+    Both inputs are single-column DataFrames of names; duplicates and NULLs are
+    ignored. Two empty names are at distance 0. With `include_equal=False` pairs
+    of equal names are left out. `transpositions="half"` counts half
+    transpositions, `"floor"` whole ones only.
     """
-    r = _overlap_ratio(max_distance)
-    min_len_ratio = 1.0 - 3.0 * max_distance
-    spark = names_a.sparkSession
-    checkpoint_root(spark)
-    # The distinct names are small and read by several branches: materialise
-    # them, and their token profiles, once in the shared checkpoint folder.
-    a = names_a.select("name").where(F.col("name").isNotNull()).distinct().checkpoint()
-    b = a if names_b is names_a else names_b.select("name").where(F.col("name").isNotNull()).distinct().checkpoint()
-    profiles = _token_profiles(a if b is a else a.unionByName(b).distinct(), r).where(F.col("len") > 0).checkpoint()
-    pa = profiles.join(a, "name", "left_semi")
-    pb = pa if b is a else profiles.join(b, "name", "left_semi")
-
-    def oriented(probe: DataFrame, index: DataFrame, probe_is_a: bool) -> DataFrame:
-        p = probe.select(
-            F.col("name").alias("p_name"), F.col("len").alias("p_len"), F.col("toks").alias("p_toks"),
-            F.explode("prefix").alias("token"),
-        )
-        i = index.select(
-            F.col("name").alias("i_name"), F.col("len").alias("i_len"), F.col("toks").alias("i_toks"),
-            F.explode("toks").alias("token"),
-        )
-        hits = p.join(i, "token").where(
-            (F.col("i_len") >= F.col("p_len")) & (F.col("p_len") >= F.col("i_len") * F.lit(min_len_ratio) - _EPS)
-        )
-        if probe_is_a:
-            return hits.select(F.col("p_name").alias("a"), F.col("i_name").alias("b"),
-                               F.col("p_toks").alias("ta"), F.col("i_toks").alias("tb"))
-        return hits.select(F.col("i_name").alias("a"), F.col("p_name").alias("b"),
-                           F.col("i_toks").alias("ta"), F.col("p_toks").alias("tb"))
-
-    cands = oriented(pa, pb, True).unionByName(oriented(pb, pa, False)).dropDuplicates(["a", "b"])
-    if not include_equal:
-        cands = cands.where(F.col("a") != F.col("b"))
-    # Exact multiset-overlap bound (tokens are distinct per name) before the UDF.
-    c = F.size(F.array_intersect("ta", "tb"))
-    pruned = cands.where(c / F.size("ta") + c / F.size("tb") >= F.lit(2.0 - 3.0 * max_distance) - _EPS)
-    scored = pruned.select("a", "b", jaro_distance(F.col("a"), F.col("b"), transpositions).alias("distance")).where(
-        F.col("distance") <= max_distance
+    if max_distance >= 2 / 3:
+        raise ValueError("max_distance must be below 2/3: names without a common character would be similar")
+    if transpositions not in ("half", "floor"):
+        raise ValueError("transpositions must be 'half' or 'floor'")
+    left = _name_blocks(names_a)
+    right = left if names_b is names_a else _name_blocks(names_b)
+    sizes = [left.count(), right.count() if right is not left else 0]
+    sizes[1] = sizes[1] if right is not left else sizes[0]
+    tasks = sizes[0] * sizes[1] // TASK_PAIRS + 1
+
+    def compare(batches):
+        for batch in batches:
+            for one, other in zip(batch.column("left"), batch.column("right")):
+                a, b, distance = similar_pairs(one.as_py(), other.as_py(), max_distance, transpositions == "floor")
+                yield pa.RecordBatch.from_arrays(
+                    [one.values.take(pa.array(a)), other.values.take(pa.array(b)), pa.array(distance)], ["a", "b", "distance"])
+
+    met = _meeting_blocks(left, right, tuple(n // PAGE_BLOCKS + 1 for n in sizes), max_distance)
+    pairs = (
+        met.join(left.select(F.col("block").alias("left_block"), F.col("names").alias("left")), "left_block")
+        .join(right.select(F.col("block").alias("right_block"), F.col("names").alias("right")), "right_block")
+        .repartition(tasks, "left_block", "right_block")
+        .select("left", "right")
+        .mapInArrow(compare, "a string, b string, distance double")
     )
-    if include_equal:
-        empties = (
-            a.where(F.col("name") == "")
-            .join(b.where(F.col("name") == ""), "name")
-            .select(F.col("name").alias("a"), F.col("name").alias("b"), F.lit(0.0).alias("distance"))
-        )
-        scored = scored.unionByName(empties)
-    return scored
+    if not include_equal:
+        return pairs.where("a != b")
+    empty = names_a.where("name = ''").select("name").distinct().join(names_b.where("name = ''").select("name").distinct(), "name")
+    return pairs.unionByName(empty.select(F.col("name").alias("a"), F.col("name").alias("b"), F.lit(0.0).alias("distance")))
 
 
 def fuzzy_best_join(

@@ -80,14 +80,14 @@ def test_ingest_broadcasts_headers_not_lines(spark, sf001):
     assert "BroadcastHashJoin" in p
 
 
-def test_jaro_scored_once_after_pruning(spark, sf001):
+def test_only_similar_names_become_rows(spark, sf001):
     from examlens.operators import matching
 
     facts = Tables(spark, sf001).exam_scores
-    p = final_plan(matching.fuzzy_program_join(facts))
-    assert p.count("ArrowEvalPython") == 1
-    udf_at = p.index("ArrowEvalPython")
-    assert "array_intersect" in p[udf_at:]  # the overlap bound is applied below the UDF
+    p = final_plan(matching.program_name_similarity_pairs(facts))
+    # Blocks of names meet, not names, and distances are taken where they do.
+    assert "left_block" in p and "ArrowEvalPython" not in p
+    assert set(re.findall(r"(?:SortMerge|BroadcastHash)Join \[(\w+)#", p)) <= {"left_block", "right_block", "right_page"}
 
 
 def test_scope_rankings_aggregate_before_fan_out(spark, sf001):
