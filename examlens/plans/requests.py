@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from examlens.functions.patterns import contains_pattern, is_valid_regex, regex_flag
+from examlens.functions.patterns import is_valid_regex, regex_flag
 from examlens.functions.stats import round_half_away
 from examlens.functions.text import short_label, title_case
 from examlens.operators.dimensions import institution_profiles, latest_year
@@ -27,6 +27,7 @@ from examlens.operators.rankings import (
     offering_sums_by_department,
     rank_institutions_all_years,
 )
+from examlens.operators.search import search_names
 from examlens.operators.trends import cohort_stats, cohort_trends, kpis_by_selection
 from examlens.schema import SCORE_COLUMNS
 from examlens.session import checkpoint_root
@@ -232,16 +233,14 @@ def program_rankings_for_requests(
     )
     combos = reqs.select("metric", "search", "year", "scope").distinct()
     sums = t.offering_sums
-    # Each search pattern is tested once per distinct program name of its
-    # year, not once per offering and request; only matching names join back.
-    searches = combos.select("year", "search").distinct()
-    names = sums.select("year", "program").distinct()
-    hits = searches.join(names, "year").where(contains_pattern(F.col("program"), F.col("search")))
-    national = combos.where(F.col("scope").isNull()).join(hits, ["year", "search"]).join(sums, ["year", "program"])
+    # A search finds its program names once, whatever the years, scopes and
+    # metrics it is asked with; only offerings of these names join.
+    hits = search_names(combos.select("search"), sums.select("program"), "search", "program")
+    national = combos.where(F.col("scope").isNull()).join(hits, "search").join(sums, ["year", "program"])
     scoped = (
         combos.where(F.col("scope").isNotNull())
         .join(scopes.select("scope", "department"), "scope")
-        .join(hits, ["year", "search"])
+        .join(hits, "search")
         .join(sums, ["year", "department", "program"])
     )
     cells = national.unionByName(scoped)
