@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from examlens.schema import DEFAULT_METRIC, check_metric
@@ -10,18 +10,22 @@ from examlens.schema import DEFAULT_METRIC, check_metric
 MIN_YEARS = 3
 
 
-def forecast_next_year_mean(facts: DataFrame, metric: str = DEFAULT_METRIC, min_years: int = MIN_YEARS) -> DataFrame:
-    """Ordinary least squares of yearly mean on year, each year weighing once,
-    evaluated at the year after the last one. Needs `min_years` years."""
+def _yearly_means(facts: DataFrame, metric: str) -> DataFrame:
+    """Mean of each institution and year that has scores; `x` is the year."""
     check_metric(metric)
-    yearly = (
+    return (
         facts.where(F.col("institution").isNotNull() & F.col("year").isNotNull())
         .groupBy("institution", "year")
         .agg(F.avg(metric).alias("mean"))
         .where(F.col("mean").isNotNull())
         .withColumn("x", F.col("year").cast("double"))
     )
-    fit = yearly.groupBy("institution").agg(
+
+
+def forecast_next_year_mean(facts: DataFrame, metric: str = DEFAULT_METRIC, min_years: int = MIN_YEARS) -> DataFrame:
+    """Ordinary least squares of yearly mean on year, each year weighing once,
+    evaluated at the year after the last one. Needs `min_years` years."""
+    fit = _yearly_means(facts, metric).groupBy("institution").agg(
         F.count(F.lit(1)).cast("int").alias("years_used"),
         F.regr_slope("mean", "x").alias("slope"),
         F.regr_intercept("mean", "x").alias("intercept"),
@@ -31,3 +35,22 @@ def forecast_next_year_mean(facts: DataFrame, metric: str = DEFAULT_METRIC, min_
         "institution", "years_used", "slope", "intercept", "forecast_year",
         (F.col("intercept") + F.col("slope") * F.col("forecast_year")).alias("forecast"),
     )
+
+
+def forecast_backtest(facts: DataFrame, metric: str = DEFAULT_METRIC, min_years: int = MIN_YEARS) -> DataFrame:
+    """What the forecast would have said of every past year, beside what came.
+
+    For each institution and year with a mean, the trend is fitted to the means
+    of earlier years only, and last year's mean stands beside it as the plainest
+    forecast. Needs `min_years` earlier years, last year among them. One pass
+    over the yearly means fits all trends: each is a window that ends the year
+    before.
+    """
+    years = Window.partitionBy("institution").orderBy("year")
+    earlier = years.rowsBetween(Window.unboundedPreceding, -1)
+    slope, intercept = F.regr_slope("mean", "x").over(earlier), F.regr_intercept("mean", "x").over(earlier)
+    tested = _yearly_means(facts, metric).select(
+        "institution", F.col("year").cast("int").alias("year"), F.count("mean").over(earlier).cast("int").alias("years_used"),
+        (intercept + slope * F.col("x")).alias("forecast"), F.lag("mean").over(years).alias("previous_mean"),
+        F.col("mean").alias("actual"), F.lag("year").over(years).alias("_last"))
+    return tested.where((F.col("years_used") >= min_years) & (F.col("_last") == F.col("year") - 1)).drop("_last")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from examlens.operators.trends import region_yearly_stats
 from examlens.functions.patterns import contains_pattern, regex_flag
 from examlens.functions.stats import round_half_away
-from examlens.operators.aggregates import metric_sums, rounded_means
+from examlens.functions.text import name_key
+from examlens.operators.aggregates import metric_sums, rounded_means, unpivot_metrics
 from examlens.operators.dimensions import latest_year
 from examlens.schema import DEFAULT_METRIC, SCORE_COLUMNS, check_metric
 
@@ -249,3 +250,33 @@ def region_league_table(facts: DataFrame, regions: DataFrame) -> DataFrame:
     return stats.withColumn("position", F.row_number().over(order)).select(
         "year", "metric", "position", "region", "mean", "n", "ci_low", "ci_high"
     )
+
+
+def program_adjusted_league_table(
+    facts: DataFrame, more_than: int = INSTITUTION_MIN_EXCLUSIVE, metrics: Sequence[str] = SCORE_COLUMNS
+) -> DataFrame:
+    """Institutions ranked by how their students score against students of the
+    same programs elsewhere, per year and metric.
+
+    A student is expected to score what students of the program (compared
+    trimmed and upper-cased) scored at all other institutions that year. The
+    programs' sums less the institution's own give that mean, so student rows
+    are aggregated once and never meet. Students of programs that nobody else
+    offers are left out; an institution needs more than `more_than` others.
+    """
+    known = facts.where("institution IS NOT NULL AND program IS NOT NULL AND year IS NOT NULL")
+    own = metric_sums(known, ["year", name_key("program").alias("program_key"), "institution"], metrics)
+    cells = unpivot_metrics(own, ["year", "program_key", "institution"], ["sum", "cnt"], metrics)
+    offered = Window.partitionBy("year", "program_key", "metric")
+    others = cells.withColumns({
+        "_sum": F.sum("sum").over(offered) - F.col("sum"), "_cnt": F.sum("cnt").over(offered) - F.col("cnt"),
+    }).where("cnt > 0 AND _cnt > 0")
+    means = others.groupBy("year", "metric", "institution").agg(
+        F.sum("cnt").cast("bigint").alias("n"), (F.sum("sum") / F.sum("cnt")).alias("mean"),
+        (F.sum(F.col("cnt") * F.col("_sum") / F.col("_cnt")) / F.sum("cnt")).alias("expected"),
+    ).where(F.col("n") > more_than).withColumn("gap", F.col("mean") - F.col("expected"))
+    order = Window.partitionBy("year", "metric").orderBy(F.round("gap", 6).desc(), F.asc("institution"))
+    return means.select(
+        F.col("year").cast("int").alias("year"), "metric", F.row_number().over(order).cast("int").alias("position"),
+        "institution", "n", "mean", "expected", "gap",
+    )

@@ -11,12 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlens.operators import approx, dimensions, forecast, matching, programs, quality, rankings, recodes, trends
+from examlens.operators import (
+    approx,
+    dimensions,
+    forecast,
+    matching,
+    programs,
+    quality,
+    rankings,
+    recodes,
+    reports,
+    trends,
+)
 from examlens.operators.dimensions import home_departments
-from examlens.plans import defaults, requests
+from examlens.plans import defaults, refresh, requests
 from examlens.schema import DEFAULT_METRIC
 from examlens.session import scratch_path, ship_package
-from examlens.sources import extracts, store
+from examlens.sources import extracts, spreadsheets, store
+from examlens.sources.published import PublishedTables
 from examlens.sources.scratch import materialize
 from examlens.sources.tables import Tables
 
@@ -196,6 +208,34 @@ def refresh_yearly_stats(spark: SparkSession, base_dir: str, table_path: str, st
     )
 
 
+def year_replacement_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each institution would gain or lose if the delivered years replaced
+    the stored ones. Nothing is written."""
+    t = _t(spark, base_dir)
+    years = extracts.year_filter(extracts.loaded_years(t.extract_lines))
+    return store.compare_years(t.exam_scores.where(years), loaded_rows(spark, base_dir))
+
+
+def refresh_dashboard_tables(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the delivered years into the facts and publish these and all tables
+    behind the dashboard together in `root` (a fresh scratch folder by default).
+    Returns the number of rows of each table."""
+    t = _t(spark, base_dir)
+    tables = PublishedTables(spark, root or scratch_path(spark, "dashboard"))
+    return refresh.refresh_dashboard_tables(
+        tables, t.exam_scores, loaded_rows(spark, base_dir), t.department_regions, t.scope_departments)
+
+
+def institution_report_export(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Write a spreadsheet of yearly results for each institution under `path`
+    (scratch by default) and return all their rows, read back."""
+    t = _t(spark, base_dir)
+    path = path or scratch_path(spark, "institution_reports")
+    rows = reports.institution_reports(t.exam_scores, t.department_regions)
+    spreadsheets.write_reports(rows, path, "institution", "metric", "year")
+    return spreadsheets.read_reports(spark, path, rows.schema)
+
+
 # Trends ------------------------------------------------------------------------
 
 def institution_yearly_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -357,6 +397,10 @@ def program_rank_history(spark: SparkSession, base_dir: str, metric: str = DEFAU
     return rankings.program_rank_history(_t(spark, base_dir).exam_scores, metric)
 
 
+def program_adjusted_league_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rankings.program_adjusted_league_table(_t(spark, base_dir).exam_scores)
+
+
 # Requests ---------------------------------------------------------------------------
 
 def request_validation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -421,3 +465,7 @@ def approx_popular_programs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forecast_next_year_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.forecast_next_year_mean(_t(spark, base_dir).exam_scores)
+
+
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.forecast_backtest(_t(spark, base_dir).exam_scores)

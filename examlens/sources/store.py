@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlens.schema import FACT_COLUMNS, fact_schema
+from examlens.schema import DEFAULT_METRIC, FACT_COLUMNS, fact_schema
 
 
 def conform(df: DataFrame) -> DataFrame:
@@ -56,3 +56,13 @@ def upsert_years(new_rows: DataFrame, path: str) -> None:
 def write_report(df: DataFrame, path: str) -> None:
     """Write a small report table next to a load (overwritten on re-runs)."""
     df.write.mode("overwrite").parquet(path)
+
+
+def compare_years(stored: DataFrame, new: DataFrame, metric: str = DEFAULT_METRIC) -> DataFrame:
+    """Rows and mean score of each year and institution in two versions of the
+    facts, side by side. NULL is a year and an institution like any other."""
+    both = stored.select("year", "institution", metric, F.lit(False).alias("new")).unionByName(
+        new.select("year", "institution", metric, F.lit(True).alias("new")))
+    return both.groupBy(F.col("year").cast("int").alias("year"), "institution").agg(
+        F.count_if(~F.col("new")).alias("rows_stored"), F.count_if("new").alias("rows_new"),
+        F.avg(F.when(~F.col("new"), F.col(metric))).alias("mean_stored"), F.avg(F.when(F.col("new"), F.col(metric))).alias("mean_new"))

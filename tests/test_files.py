@@ -32,7 +32,7 @@ def test_raw_files_round_trip(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     # The text source drops a leading byte-order mark; the parser accepts both.
-    want = {(n, i): text.lstrip("\ufeff") for n, lines in files.items() for i, text in enumerate(lines)}
+    want = {(n, i): text.lstrip("\ufeff") + "\r" * (n == "res_2022.txt") for n, lines in files.items() for i, text in enumerate(lines)}
     assert rows == want
     parsed = {r.student_id: r for r in extracts.ingest_extract_files(got).collect()}
     assert len(parsed) == 3001
@@ -40,6 +40,17 @@ def test_raw_files_round_trip(spark):
     assert parsed["S2999"].score_global == 3099.0
 
 
+def test_only_line_feeds_end_lines(spark):
+    folder = tempfile.mkdtemp(prefix="examlens-files-")
+    with open(os.path.join(folder, "res_2021.txt"), "w", encoding="utf-8", newline="") as fh:
+        fh.write(";".join(RAW_COLUMNS) + "\nS1;META;DER\rECHO;1;TOWN;UNI A;1;2;3;4;5;150\r\n")
+    os.mkdir(os.path.join(folder, "older"))
+    with open(os.path.join(folder, "older", "res_2020.txt"), "w", encoding="utf-8") as fh:
+        fh.write(";".join(RAW_COLUMNS) + "\nS0;;;;;;;;;;;\n")
+    row, = extracts.ingest_extract_files(read_extract_lines(spark, folder)).collect()
+    assert row.program == "DER\rECHO" and row.score_global == 150.0
+
+
 def test_load_from_folder(spark):
     from examlens.plans import jobs
 
