@@ -17,7 +17,7 @@ from examlens.sources.scratch import materialize
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def number_rows(df: DataFrame, order: list, name: str = "position") -> DataFrame:
+def number_rows(df: DataFrame, order: list, name: str = "position", kind: str = "int") -> DataFrame:
     """Number rows 1..N in a global order without moving them to one partition.
 
     The sort range-partitions the rows, so partition p holds only keys before
@@ -25,7 +25,8 @@ def number_rows(df: DataFrame, order: list, name: str = "position") -> DataFrame
     partition index (high bits) and the row index within it (low bits). A
     table of row counts per partition (one row per partition) gives each
     partition's offset by a running sum. Keys should be unique; ties get
-    distinct but arbitrary numbers.
+    distinct but arbitrary numbers. Tables of over two billion rows need
+    `kind="long"`.
     """
     # Written once: a second run of the sort could cut the partitions elsewhere.
     ordered = materialize(df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()), "numbered_rows")
@@ -36,7 +37,7 @@ def number_rows(df: DataFrame, order: list, name: str = "position") -> DataFrame
     within = F.col("_rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     return (
         ordered.join(F.broadcast(offsets), part == F.col("_part"))
-        .withColumn(name, (F.col("_offset") + within + 1).cast("int"))
+        .withColumn(name, (F.col("_offset") + within + 1).cast(kind))
         .drop("_rid", "_part", "_offset")
     )
 
