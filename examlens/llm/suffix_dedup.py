@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from examlens.llm.arrow import byte_rows, byte_view, pieces
 from examlens.llm.suffix_array import common_prefixes, sort_suffixes
+from examlens.operators.dimensions import number_rows
 from examlens.sources.scratch import materialize
 
 LENGTH, GRAM = 50, 20
@@ -117,7 +118,7 @@ def _run(shard, place, count):
     return (shard.astype(np.int64) << 38) | (place.astype(np.int64) << 6) | count.astype(np.int64)
 
 
-def _repeated_runs(documents: DataFrame, shards: int, length: int, gram: int) -> DataFrame:
+def _repeated_runs(documents: DataFrame, shards: int, length: int, gram: int, low_bits: int) -> DataFrame:
     """Step 1: runs (`id`, `run`) whose anchor occurs in several documents."""
 
     def ask(batches):
@@ -129,7 +130,8 @@ def _repeated_runs(documents: DataFrame, shards: int, length: int, gram: int) ->
                 order = np.argsort(anchor, kind="stable")
                 group = np.empty(len(anchor), np.int64)
                 group[order] = np.cumsum(np.concatenate([[0], anchor[order][1:] != anchor[order][:-1]])) if len(order) else 0
-                shared = np.bincount(group, doc != _settled(group, doc))[group] > 0 if len(group) else np.zeros(0, bool)
+                rank = doc >> low_bits
+                shared = np.bincount(group, rank != _settled(group, rank))[group] > 0 if len(group) else np.zeros(0, bool)
                 # What several documents of the piece have needs no answer: it is
                 # passed through, and one entry (without a run) tells the others.
                 one = np.zeros(len(group), bool)
@@ -145,7 +147,7 @@ def _repeated_runs(documents: DataFrame, shards: int, length: int, gram: int) ->
         order = np.argsort(anchor, kind="stable")
         anchor, doc, run = anchor[order], doc[order], run[order]
         group = np.cumsum(np.concatenate([[0], anchor[1:] != anchor[:-1]])) if len(anchor) else np.zeros(0, np.int64)
-        told = (doc != _settled(group, doc)) | (run < 0)
+        told = (doc >> low_bits != _settled(group, doc >> low_bits)) | (run < 0)
         found = (np.bincount(group, told)[group] > 0) & (run >= 0) if len(group) else told
         return pa.table({"id": np.concatenate([_entries(done, 0, "<i8"), doc[found]]),
                          "run": np.concatenate([_entries(done, 1, "<i8"), run[found]])})
@@ -185,7 +187,7 @@ def earlier_strings(texts: list[bytes], docs: np.ndarray, length: int) -> tuple[
     return earlier, cuts
 
 
-def _repeated_strings(documents: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+def _repeated_strings(documents: DataFrame, runs: DataFrame, length: int, low_bits: int) -> DataFrame:
     """Step 2: strings (`id`, `place`, and a bit for each string from there)
     that a smaller document has."""
 
@@ -202,14 +204,14 @@ def _repeated_strings(documents: DataFrame, runs: DataFrame, length: int) -> Dat
                         group = numbers.setdefault(part, len(texts))
                         if group == len(texts):
                             texts.append(part)
-                            least.append(doc)
-                        elif doc < least[group]:
-                            least[group] = doc
+                            least.append(doc >> low_bits)
+                        elif doc >> low_bits < least[group]:
+                            least[group] = doc >> low_bits
                         groups.append(group)
                         runs.append(run)
                         docs.append(doc)
                 group, run, doc = (np.array(x, np.int64) for x in (groups, runs, docs))
-                later = doc > np.array(least, np.int64)[group] if len(group) else np.zeros(0, bool)
+                later = doc >> low_bits > np.array(least, np.int64)[group] if len(group) else np.zeros(0, bool)
                 # A later document of the piece has all of these strings from an earlier one.
                 yield _found(doc[later], run[later])
                 first = np.flatnonzero(~later)
@@ -236,13 +238,13 @@ def _repeated_strings(documents: DataFrame, runs: DataFrame, length: int) -> Dat
             at += size
         out = [_bits(_entries(done, 0, "<i8"), _entries(done, 1, "<i8"), None)]
         if len(doc):
-            least = _settled(group, doc)
+            least = _settled(group, doc >> low_bits)
             docs = np.empty(len(numbers), np.int64)
             docs[group] = least
             earlier, cuts = earlier_strings(list(numbers), docs, length)
             bit = np.uint64(1) << (np.arange(len(earlier)) - np.repeat(cuts[:-1], np.diff(cuts))).astype(np.uint64)
             mask = np.add.reduceat(np.where(earlier, bit, np.uint64(0)), cuts[:-1]).view(np.int64)
-            out.append(_bits(doc, run, np.where(doc > least, _all(run), mask[group])))
+            out.append(_bits(doc, run, np.where(doc >> low_bits > least, _all(run), mask[group])))
         return pa.concat_tables(out)
 
     def _all(run):
@@ -270,22 +272,42 @@ def covered(size: int, places: np.ndarray, strings: np.ndarray, length: int) ->
     return np.flatnonzero(change == 1), np.flatnonzero(change == -1)
 
 
-def repeated_spans(
-    documents: DataFrame, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text", gram: int = GRAM
-) -> DataFrame:
+def with_keys(documents: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, int]:
+    """Documents with a number of their own (`_key`), and how many low bits of
+    it only tell apart what has the same id.
+
+    The ids themselves will do if they are filled and differ. Otherwise the
+    different rows are numbered in order of their ids, NULL last.
+    """
+    own = F.col(id_column).cast("long")
+    most, missing = documents.groupBy(own.alias("id")).count().agg(
+        F.max("count"), F.count_if(F.col("id").isNull())).first()
+    if not missing and (most or 0) < 2:
+        return documents.withColumn("_key", own), 0
+    copies = documents.select(own.alias("_id"), F.xxhash64(text_column).alias("_copy")).distinct()
+    numbered = materialize(number_rows(copies, [F.asc_nulls_last("_id"), F.asc("_copy")], "_number", "long"), "numbered_documents")
+    first = numbered.groupBy(F.col("_id").alias("_first_id")).agg(F.min("_number").alias("_first"))
+    low_bits = int(most).bit_length()
+    keys = numbered.join(first, F.col("_id").eqNullSafe(F.col("_first_id"))).select(
+        "_id", "_copy", (F.shiftleft("_first", low_bits) + F.col("_number") - F.col("_first")).alias("_key"))
+    keyed = documents.join(keys, own.eqNullSafe(F.col("_id")) & (F.xxhash64(text_column) == F.col("_copy")))
+    return keyed.drop("_id", "_copy"), low_bits
+
+
+def repeated_spans(documents: DataFrame, length: int = LENGTH, gram: int = GRAM, low_bits: int = 0) -> DataFrame:
     """Strings of `length` bytes that also start in a document of smaller id.
 
-    Returns `id`, `place` and `strings`: bit i stands for the string that
-    starts i bytes after `place`. A document's strings lie in several rows.
+    Takes the `id` (a number for each text, the low bits of which do not order
+    it) and `text` of documents. Returns `id`, `place` and `strings`: bit i
+    stands for the string that starts i bytes after `place`. A document's
+    strings lie in several rows.
     """
     if not 1 <= length - gram + 1 <= 62:
         raise ValueError("length must exceed gram by 0 to 61 bytes")
-    texts = documents.select(
-        F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_column).alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0
+    size = documents.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0
     shards = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // SHARD_BYTES + 1)
-    runs = materialize(_repeated_runs(texts, shards, length, gram), "repeated_runs")
-    return materialize(_repeated_strings(texts, runs, length), "repeated_strings")
+    runs = materialize(_repeated_runs(documents, shards, length, gram, low_bits), "repeated_runs")
+    return materialize(_repeated_strings(documents, runs, length, low_bits), "repeated_strings")
 
 
 def drop_repeated_passages(
@@ -297,9 +319,11 @@ def drop_repeated_passages(
     Returns the other columns of `documents` and `n_bytes` (before), `spans`
     (begin and end of each removed stretch) and `kept` (the bytes that stay, as
     binary, since a cut may go through a character). NULL texts count as empty.
-    A NULL id counts as the greatest. Rows that repeat an id must repeat its text.
+    A NULL id counts as the greatest. Rows of equal id, or of none, are never
+    compared with each other.
     """
-    found = repeated_spans(documents, length, id_column, text_column)
+    keyed, low_bits = with_keys(documents, id_column, text_column)
+    found = repeated_spans(keyed.select(F.col("_key").alias("id"), F.col(text_column).alias("text")), length, low_bits=low_bits)
     per_document = found.groupBy("id").agg(F.collect_list(F.struct("place", "strings")).alias("_found"))
 
     @F.arrow_udf("struct<n_bytes: long, spans: array<struct<begin: long, end: long>>, kept: binary>")
@@ -317,7 +341,6 @@ def drop_repeated_passages(
         return pa.array(out, pa.struct([("n_bytes", pa.int64()), ("spans", pa.list_(span)), ("kept", pa.binary())]))
 
     own = [c for c in documents.columns if c not in (text_column, "n_bytes", "spans", "kept")]
-    keyed = documents.withColumn("_key", F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)))
     joined = keyed.join(per_document, keyed["_key"] == per_document["id"], "left")
     done = joined.select(*[keyed[c] for c in own], cut(keyed[text_column], F.col("_found")).alias("_cut"))
     return done.select(*own, "_cut.n_bytes", "_cut.spans", "_cut.kept")

@@ -49,7 +49,7 @@ def brute(rows, length):
 
 @pytest.mark.parametrize(("length", "gram"), [(50, 20), (12, 5), (8, 8)])
 def test_same_as_brute_force(spark, monkeypatch, length, gram):
-    monkeypatch.setattr(suffix_dedup.repeated_spans, "__defaults__", (length, "doc_id", "text", gram))
+    monkeypatch.setattr(suffix_dedup.repeated_spans, "__defaults__", (length, gram, 0))
     rnd = random.Random(length)
     passages = ["".join(rnd.choices("abcdé ", k=rnd.randint(length - 3, 3 * length))) for _ in range(12)]
     rows = []
@@ -57,6 +57,8 @@ def test_same_as_brute_force(spark, monkeypatch, length, gram):
         parts = [rnd.choice(passages) if rnd.random() < 0.4 else "".join(rnd.choices("efghiü\n", k=rnd.randint(0, 80))) for _ in range(6)]
         rows.append((i * 7 % 90, "".join(parts)))
     rows += [(100, rows[4][1]), (101, None), (102, ""), (103, "a" * 5000), (104, "a" * 3000), (105, passages[0] * 40), (None, rows[5][1])]
+    if length == 12:  # several rows without an id, and ids with two texts
+        rows += [(None, rows[7][1]), (None, rows[5][1] + passages[1]), (None, None), (8, rows[9][1]), (8, passages[2] * 2), (101, "")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, spans string")
     got = drop_repeated_passages(docs, length).collect()
     assert sorted(((r.doc_id, r.n_bytes, len(r.spans), bytes(r.kept)) for r in got), key=str) == brute(rows, length)
