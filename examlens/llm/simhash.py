@@ -1,12 +1,13 @@
 """Near-duplicate documents by SimHash fingerprints that differ in few bits.
 
 Two fingerprints of eight bytes that differ in at most d bits have at least
-8 - d bytes in common, place by place. An inverted index over single bytes
-would have 2,048 lists that grow with the corpus, so the lists are intersected
-beforehand: each holds the fingerprints that share 8 - d given places. Pairs
-meet only there, that is, once their tally of shared bytes reaches the
-minimum. Such a list has at most 256**d different fingerprints, however many
-documents there are.
+8 - d bytes in common, place by place. An inverted index lists fingerprints by
+the bytes that they have in given places. Lists of single bytes would be few
+and grow with the corpus, so the places are taken together: the bytes are dealt
+to d + 2 stretches, of which a close pair shares two at least, and there is a
+list for the bytes of every two stretches. For the pairs in a list the shared
+bytes are tallied over all places; those that reach the minimum are compared
+bit by bit.
 """
 
 from __future__ import annotations
@@ -53,6 +54,11 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
     return fingerprints(text)
 
 
+def shared_bytes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """In how many places two fingerprints each have the same byte."""
+    return ((left ^ right).view(np.uint8).reshape(-1, BYTES) == 0).sum(axis=1)
+
+
 def close_pairs(lists: np.ndarray, prints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of fingerprints of one list that share enough bytes and differ in
     at most `max_distance` bits. Entries of a list are adjacent."""
@@ -63,9 +69,8 @@ def close_pairs(lists: np.ndarray, prints: np.ndarray, max_distance: int) -> tup
         there = there[lists[there] == lists[there + gap]]
         if not len(there):
             break
-        differ = prints[there] ^ prints[there + gap]
-        shared = (differ.view(np.uint8).reshape(-1, BYTES) == 0).sum(axis=1)
-        near = there[(shared >= BYTES - max_distance) & (np.bitwise_count(differ) <= max_distance)]
+        near = there[shared_bytes(prints[there], prints[there + gap]) >= BYTES - max_distance]
+        near = near[np.bitwise_count(prints[near] ^ prints[near + gap]) <= max_distance]
         left.append(prints[near])
         right.append(prints[near + gap])
     none = np.zeros(0, np.uint64)
@@ -75,9 +80,12 @@ def close_pairs(lists: np.ndarray, prints: np.ndarray, max_distance: int) -> tup
 def close_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     """Every pair (`src`, `dst`) of different values of `fingerprint` (long)
     that differ in at most `max_distance` bits; a pair may come repeatedly."""
+    if not 0 <= max_distance <= BYTES - 2:
+        raise ValueError(f"max_distance must lie between 0 and {BYTES - 2}")
+    stretches = np.array_split(np.arange(BYTES), max_distance + 2)
     masks = [
-        int.from_bytes(bytes(255 * (i in kept) for i in range(BYTES)), "little", signed=True)
-        for kept in combinations(range(BYTES), BYTES - max_distance)
+        int.from_bytes(bytes(255 * (i in one or i in other) for i in range(BYTES)), "little", signed=True)
+        for one, other in combinations(stretches, 2)
     ]
     postings = prints.select("fingerprint").distinct().select(
         "fingerprint", F.posexplode(F.array(*[F.lit(m).cast("long") for m in masks])).alias("places", "mask")

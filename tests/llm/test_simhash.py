@@ -4,7 +4,14 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from examlens.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicate_groups, simhash_of
+from examlens.llm.simhash import (
+    close_fingerprints,
+    close_pairs,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    shared_bytes,
+    simhash_of,
+)
 
 
 def slow_simhash(text, n=3):
@@ -31,6 +38,16 @@ def test_every_close_pair_is_found(spark):
         assert {frozenset(r) for r in close_fingerprints(table, distance).collect()} == expected
 
 
+def test_shared_bytes_are_tallied_before_bits():
+    first = 0x1122334455667788
+    prints = np.array([first, first ^ 0x0101, first ^ 0x010101, first ^ 0x0300, first ^ 0x0700], np.uint64)
+    lists = np.zeros(5, np.int64)
+    src, dst = close_pairs(lists, prints, 2)
+    assert {(int(a), int(b)) for a, b in zip(src, dst)} == {
+        (int(a), int(b)) for i, a in enumerate(prints) for b in prints[i + 1 :] if int(a ^ b).bit_count() <= 2}
+    assert shared_bytes(prints[:1], prints[2:3]).tolist() == [5]  # too few for two bits, whatever the bits
+
+
 def test_groups_and_odd_rows(spark):
     rnd = random.Random(9)
     long = [str(rnd.random()) for _ in range(900)]
