@@ -24,8 +24,9 @@ from examlens.sources.scratch import materialize
 
 #: Blocks per source. The plan has so many rows per source, whatever the size of the corpus.
 BLOCKS = 1024
-#: Text bytes that a shard holds, about, unless the number of shards is given.
-SHARD_BYTES = 16 << 20
+#: Text bytes that a shard holds, about, unless the number of shards is given,
+#: and blocks that it holds at least.
+SHARD_BYTES, SHARD_BLOCKS = 16 << 20, 8
 WEIGHTS = (5, 2, 1)
 
 
@@ -59,21 +60,32 @@ def target_sizes(sizes: np.ndarray, weights: np.ndarray, share: float, most: flo
 def draw_blocks(words: np.ndarray, target: float, rng: np.random.Generator) -> np.ndarray:
     """Blocks to draw, given the words of each, until `target` words are met.
 
-    Whole passes over the source come first, each in an order of its own. The
-    last pass takes a block only if its words still fit, so what is lacking in
-    the end is less than the smallest block left out.
+    Whole passes over the source come first. The last pass takes a block only
+    if its words still fit. Then blocks are added, dropped or exchanged, one at
+    a time, as long as that brings the sum nearer to the target; none is drawn
+    more often than there are passes. Each pass has an order of its own.
     """
     held = np.flatnonzero(words)
     if not len(held):
         return held
     passes, rest = divmod(target, words.sum())
-    drawn = [rng.permutation(held) for _ in range(int(passes))]
-    last = []
+    times = np.where(words > 0, int(passes), 0)
     for block in rng.permutation(held).tolist():
         if words[block] <= rest:
-            last.append(block)
+            times[block] += 1
             rest -= words[block]
-    return np.concatenate([*drawn, np.array(last, np.int64)])
+    size = np.append(words, 0)
+    while rest:
+        more, fewer = (np.append(np.flatnonzero(x), -1) for x in ((words > 0) & (times <= passes), times > 0))  # -1: none
+        change = size[more][:, None] - size[fewer]
+        best = np.unravel_index(np.abs(rest - change).argmin(), change.shape)
+        if abs(rest - change[best]) >= abs(rest):
+            break
+        rest -= change[best]
+        added, dropped = more[best[0]], fewer[best[1]]
+        times[added] += added >= 0
+        times[dropped] -= dropped >= 0
+    return np.concatenate([held[:0], *(rng.permutation(np.flatnonzero(times > n)) for n in range(times.max()))])
 
 
 def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
@@ -118,6 +130,7 @@ def plan_mix(
     drawn = [draw_blocks(w, t, rng) for w, t in zip(words, targets)]
     if shards is None:
         shards = 1 + sum(int(b[d].sum()) for b, d in zip(text_bytes, drawn)) // SHARD_BYTES
+        shards = min(shards, 1 + sum(map(len, drawn)) // SHARD_BLOCKS)  # none stays empty
     quotas = split_quotas(np.array([len(d) for d in drawn], np.int64), shards, rng)
     plan = []
     for i, (name, order) in enumerate(zip(names, drawn)):

@@ -63,10 +63,12 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How many words of each document a mix of all sources takes."""
+    """How many words of each document a mix of all sources takes, and the
+    output shards they go to."""
     ship_package(spark)
     mix = mixing.draw_mix(read_table(spark, base_dir, "documents"))
-    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"),
+                      F.col("draws.shard").alias("shards"))
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -32,10 +32,30 @@ def test_sources_come_near_their_targets(spark):
     for source in ("a", "b", "c", None):
         mine = [r for r in got if r.source == source]
         assert sum(r.size for r in mine) == mine[0].source_size
-        assert abs(sum(r.size * r.n for r in mine) - mine[0].target) <= 0.03 * mine[0].source_size
+        assert abs(sum(r.size * r.n for r in mine) - mine[0].target) <= 1
     assert sorted(mixing.draw_mix(docs).collect()) == sorted(mix.collect())
 
 
+def test_few_large_documents_come_near_the_target_too():
+    for seed in range(20):
+        rng = np.random.default_rng(seed)
+        words = np.zeros(mixing.BLOCKS, np.int64)
+        words[rng.integers(0, mixing.BLOCKS, 12)] = rng.integers(1, 600, 12)
+        target = 1.4 * words.sum()
+        drawn = mixing.draw_blocks(words, target, rng)
+        assert np.bincount(drawn).max() <= 2 and abs(words[drawn].sum() - target) <= 0.01 * target
+
+
+def test_shards_hold_what_the_tree_gave_them(spark):
+    docs = spark.createDataFrame(rows(), "doc_id long, text string, source string")
+    mix = mixing.draw_mix(docs, shards=5).join(docs, "doc_id")
+    held = mix.select("source", F.inline("draws")).groupBy("shard").pivot("source", ["a", "b", "c"]).count().orderBy("shard").collect()
+    assert len(held) == 5
+    for source in "abc":  # quotas are drawn in proportion, so no shard lacks a source
+        counts = np.array([r[source] for r in held])
+        assert counts.min() > 0.6 * counts.mean() and counts.max() < 1.5 * counts.mean()
+
+
 def test_documents_of_the_mix(spark):
     docs = spark.createDataFrame(rows()[:200], "doc_id long, text string, source string").withColumn("shard", F.lit("own"))
     draws = {r.doc_id: len(r.draws) for r in mixing.draw_mix(docs).collect()}
