@@ -20,9 +20,9 @@ from examlens.sources.scratch import materialize
 
 #: Distinct lines of one shard, about.
 SHARD_LINES = 1 << 19
-#: Parts that the documents' questions to a shard are dealt over, so that a
-#: line found everywhere keeps no single task busy.
-SPREAD = 8
+#: Questions of documents that a task answers, about. A shard with a line found
+#: everywhere gets as many tasks as that takes.
+PART_QUESTIONS = 1 << 20
 _GOLDEN, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -51,7 +51,7 @@ class CountIndex:
 
     @classmethod
     def build(cls, high: np.ndarray, low: np.ndarray, counts: np.ndarray) -> CountIndex:
-        """Keys must differ; counts may be cut off at 255."""
+        """Keys must differ."""
         levels, left = [], np.arange(len(high))
         while len(left):
             size = 64 * (len(left) // 48 + 1)
@@ -59,10 +59,10 @@ class CountIndex:
             alone = np.bincount(place, minlength=size) == 1
             levels.append(np.packbits(alone, bitorder="little"))
             left = left[~alone[place]]
-        index = cls(levels, np.zeros(len(high), np.uint32), np.zeros(len(high), np.uint8))
+        index = cls(levels, np.zeros(len(high), np.uint32), np.zeros(len(high), np.uint32))
         slots = index.slots(high, low)
         index.fingerprints[slots] = (low >> np.uint64(32)).astype(np.uint32)
-        index.counts[slots] = np.minimum(counts, 255)
+        index.counts[slots] = np.minimum(counts, np.iinfo(np.uint32).max)
         return index
 
     def slots(self, high: np.ndarray, low: np.ndarray) -> np.ndarray:
@@ -88,7 +88,7 @@ class CountIndex:
 
     @classmethod
     def from_row(cls, levels: list[bytes], fingerprints: bytes, counts: bytes) -> CountIndex:
-        return cls([np.frombuffer(x, np.uint8) for x in levels], np.frombuffer(fingerprints, np.uint32), np.frombuffer(counts, np.uint8))
+        return cls([np.frombuffer(x, np.uint8) for x in levels], np.frombuffer(fingerprints, np.uint32), np.frombuffer(counts, np.uint32))
 
 
 def _signed(digest: int) -> int:
@@ -127,10 +127,8 @@ def repeated_lines(
     documents: DataFrame, min_documents: int = 10, min_chars: int = 1, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Per document, the hashes (`lines`, as 16 bytes each) of its lines that
-    at least `min_documents` (up to 255) documents hold. Documents without
-    such lines have no row."""
-    if not 1 <= min_documents <= 255:
-        raise ValueError("min_documents must lie between 1 and 255")
+    at least `min_documents` documents hold. Documents without such lines have
+    no row."""
     counted = materialize(
         _line_hashes(documents, id_column, text_column, min_chars).groupBy("high", "low").agg(F.count(F.lit(1)).alias("n")),
         "line_counts")
@@ -140,21 +138,25 @@ def repeated_lines(
     def build(table: pa.Table) -> pa.Table:
         high, low, n = (table[c].to_numpy() for c in ("high", "low", "n"))
         row = CountIndex.build(high.view(np.uint64), low.view(np.uint64), n).to_row()
-        return pa.table([[table["shard"][0].as_py()], *([x] for x in row)], schema=pa.schema(
-            [("shard", pa.int64()), ("levels", pa.list_(pa.binary())), ("fingerprints", pa.binary()), ("counts", pa.binary())]))
+        # Every document asks once for each of its lines.
+        return pa.table([[table["shard"][0].as_py()], [-(-int(n.sum()) // PART_QUESTIONS)], *([x] for x in row)], schema=pa.schema(
+            [("shard", pa.int64()), ("parts", pa.int32()), ("levels", pa.list_(pa.binary())), ("fingerprints", pa.binary()), ("counts", pa.binary())]))
 
     index = materialize(
         counted.withColumn("shard", _shard(shards)).groupBy("shard")
-        .applyInArrow(build, "shard long, levels array<binary>, fingerprints binary, counts binary"),
+        .applyInArrow(build, "shard long, parts int, levels array<binary>, fingerprints binary, counts binary"),
         "line_index")
 
     # Each part of a shard reads the shard's arrays first, then its questions.
-    asked = _line_hashes(documents, id_column, text_column, min_chars).select(
-        _shard(shards).alias("shard"), F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int").alias("part"),
-        "id", "high", "low", *[F.lit(None).cast(t).alias(c) for c, t in index.dtypes[1:]])
+    # The numbers of parts are one row for half a million different lines.
+    asked = _line_hashes(documents, id_column, text_column, min_chars).withColumn("shard", _shard(shards)).join(
+        F.broadcast(index.select("shard", "parts")), "shard"
+    ).select(
+        "shard", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"),
+        "id", "high", "low", *[F.lit(None).cast(t).alias(c) for c, t in index.dtypes[2:]])
     arrays = index.select(
-        "shard", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"),
-        *[F.lit(None).cast("long").alias(c) for c in ("id", "high", "low")], *index.columns[1:])
+        "shard", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+        *[F.lit(None).cast("long").alias(c) for c in ("id", "high", "low")], *index.columns[2:])
 
     def probe(batches):
         held = None

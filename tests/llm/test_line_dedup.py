@@ -23,12 +23,14 @@ def brute(rows, least, chars):
     return sorted(out)
 
 
-@pytest.mark.parametrize(("least", "chars"), [(3, 1), (10, 4), (1, 1)])
+@pytest.mark.parametrize(("least", "chars"), [(3, 1), (10, 4), (1, 1), (300, 1)])
 def test_same_as_brute_force(spark, monkeypatch, least, chars):
     monkeypatch.setattr(line_dedup, "SHARD_LINES", 20)
+    monkeypatch.setattr(line_dedup, "PART_QUESTIONS", 40)
     rnd = random.Random(least)
     pool = ["", " ", "É", "é", "Ärger ", "\u00a0x", "Footer", " footer\r", "all rights", "ALL RIGHTS\t", *map(str, range(60))]
     rows = [(i, "\n".join(rnd.choice(pool) for _ in range(rnd.randint(1, 12)))) for i in range(120)]
+    rows += [(1000 + i, f"everywhere\n{i % 290}") for i in range(320 * (least == 300))]
     rows += [(500, None), (501, ""), (502, "\n\n"), (503, "footer\n" * 20_000)]
     docs = spark.createDataFrame([(*r, "old") for r in rows], "doc_id long, text string, n_lines string")
     got = drop_repeated_lines(docs, least, chars)
