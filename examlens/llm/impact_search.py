@@ -96,8 +96,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     Both inputs have `id` (long) and `vector` (array of whole numbers, as
     `whole_numbers` makes them); rows with a NULL in either take no part, and
     only vectors of equal length are compared. Returns `query_id`, `rank` from
-    1, `id` and `score`; ties go to the smaller id. Every block of vectors
-    meets every block of queries in a task of its own.
+    1, `id` and `score`; ties go to the smaller id. Rows that share an id are
+    vectors of their own, but none is found for a query of its id. Every block of
+    vectors meets every block of queries; a task indexes a block once for all
+    queries that it has for it.
     """
     def sized(table):
         return table.where("id IS NOT NULL AND vector IS NOT NULL").select("id", "vector", F.size("vector").alias("size"))
@@ -113,15 +115,18 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         return ids, rows.field("vector").flatten().to_numpy().reshape(len(ids), -1)
 
     def answers(batches):
+        held = None
         for batch in batches:
-            for indexed, asked in zip(batch.column("block_rows"), batch.column("asked_rows")):
-                ids, rows = unpacked(indexed.values)
-                index, out = ImpactIndex(rows), []
+            for size, block, indexed, asked in zip(*(batch.column(c) for c in ("size", "block", "block_rows", "asked_rows"))):
+                if held != (size, block):
+                    held, (ids, rows) = (size, block), unpacked(indexed.values)
+                    index = ImpactIndex(rows)
+                out = []
                 for query_id, query in zip(*unpacked(asked.values)):
                     found, scores = index.best(query, k, ids == query_id, ids)
                     out.append((np.full(len(found), query_id), found, scores))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["query_id", "id", "score"])
 
-    found = met.select("block_rows", "asked_rows").mapInArrow(answers, "query_id long, id long, score long")
+    found = met.select("size", "block", "block_rows", "asked_rows").mapInArrow(answers, "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
