@@ -175,7 +175,10 @@ def _shared_stretches(texts: DataFrame, length: int, gram: int) -> DataFrame:
     run = pa.struct([("at", pa.int32()), ("count", pa.int32()), ("anchor", pa.int64())])
     stretch = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.list_(run)]
     runs = materialize(texts.mapInArrow(anchors, "id long, copy long, at int, count int, anchor long"), "anchored_words")
-    shared = runs.groupBy("anchor").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    # Written first: only a join of two plain inputs is split where an anchor is very common.
+    shared = materialize(
+        runs.groupBy("anchor").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("anchor"),
+        "shared_anchors")
     own = runs.join(shared, "anchor", "left_semi").groupBy("id", "copy").agg(
         F.collect_list(F.struct("at", "count", "anchor")).alias("runs"))
     return materialize(texts.join(own, ["id", "copy"]).mapInArrow(
@@ -205,7 +208,7 @@ def _earlier_holders(stretches: DataFrame, length: int) -> DataFrame:
 
     found = stretches.mapInArrow(windows, "id long, copy long, anchor long, window long")
     first = found.groupBy("anchor", "window").agg(F.min("id").alias("holder"), F.max("id").alias("last")).where("holder < last")
-    # Written first: only a join of two plain inputs is split where a window is very common.
+    # Written first, for the same reason as the anchors.
     return found.join(materialize(first.drop("last"), "first_holders"), ["anchor", "window"]).where("holder < id").select("id", "copy", "holder").distinct()
 
 
