@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from examlens.operators import (
     approx,
+    changes,
+    curation,
     dimensions,
     forecast,
     matching,
@@ -21,10 +23,11 @@ from examlens.operators import (
     rankings,
     recodes,
     reports,
+    standing,
     trends,
 )
 from examlens.operators.dimensions import home_departments
-from examlens.plans import defaults, refresh, requests
+from examlens.plans import defaults, refresh, requests, usage
 from examlens.schema import DEFAULT_METRIC
 from examlens.session import scratch_path, ship_package
 from examlens.sources import extracts, spreadsheets, store
@@ -128,6 +131,16 @@ def recode_audit(spark: SparkSession, base_dir: str, report_path: str | None = N
     return spark.read.parquet(path)
 
 
+def curate_fact_table(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """Write a clean copy of the facts to `table_path` (scratch by default),
+    partitioned by year, and return it. The stored facts stay as they are."""
+    t = _t(spark, base_dir)
+    path = table_path or scratch_path(spark, "clean_facts")
+    clean = curation.curate(t.exam_scores, t.recode_rules, t.department_regions)
+    clean.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(path)
+    return spark.read.schema(clean.schema).parquet(path).select(*clean.columns)
+
+
 def loaded_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parsed extract rows with every recode rule applied (not yet stored)."""
     t = _t(spark, base_dir)
@@ -401,6 +414,18 @@ def program_adjusted_league_table(spark: SparkSession, base_dir: str) -> DataFra
     return rankings.program_adjusted_league_table(_t(spark, base_dir).exam_scores)
 
 
+def league_position_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    return standing.league_position_ranges(_t(spark, base_dir).exam_scores)
+
+
+def student_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return standing.student_percentiles(_t(spark, base_dir).exam_scores)
+
+
+def mean_change_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.mean_change_breakdown(_t(spark, base_dir).exam_scores)
+
+
 # Requests ---------------------------------------------------------------------------
 
 def request_validation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -445,6 +470,12 @@ def kpis_for_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return requests.kpis_for_requests(t.dashboard_requests, t.exam_scores, t.department_regions, t.scope_departments)
 
 
+def session_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return usage.session_usage(
+        t.dashboard_sessions, t.session_requests, t.dashboard_requests, t.exam_scores, t.scope_departments)
+
+
 # Approximate and predictive ------------------------------------------------------------
 
 def approx_institution_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -469,3 +500,7 @@ def forecast_next_year_mean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.forecast_backtest(_t(spark, base_dir).exam_scores)
+
+
+def program_score_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.program_score_forecast(_t(spark, base_dir).exam_scores)
