@@ -37,25 +37,21 @@ def student_id_conflicts(facts: DataFrame) -> DataFrame:
 
 
 def fact_quality_report(facts: DataFrame) -> DataFrame:
-    """Per year and column: rows, NULL count and distinct non-NULL values."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for c in FACT_COLUMNS:
-        aggs.append(F.count(F.when(F.col(c).isNull(), True)).alias(f"null__{c}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"distinct__{c}"))
-    wide = spread(facts).groupBy("year").agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"null__{c}").cast("bigint").alias("null_count"),
-                F.col(f"distinct__{c}").cast("bigint").alias("distinct_values"),
-            )
-            for c in FACT_COLUMNS
-        ]
+    """Per year and column: rows, NULL count and distinct non-NULL values.
+
+    Equal values of a column are counted together first, before and after the
+    shuffle; the report is a count of those counts.
+    """
+    text = {c: F.col(c).cast("string") for c in FACT_COLUMNS}
+    text |= {c: (F.col(c) + F.lit(0.0)).cast("string") for c in SCORE_COLUMNS}  # -0.0 is 0.0
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), v.alias("value")) for c, v in text.items()])
+    values = (
+        spread(facts).select(F.col("year").cast("int").alias("year"), F.inline(entries))
+        .groupBy("year", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     )
-    return wide.select(
-        F.col("year").cast("int").alias("year"), F.col("rows").cast("bigint").alias("rows"), F.inline(entries)
-    ).select("year", "column_name", "rows", "null_count", "distinct_values")
+    return values.groupBy("year", "column_name").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+        F.count("value").alias("distinct_values"))
 
 
 def scores_long(facts: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from examlens.functions.patterns import is_valid_regex, regex_flag
 from examlens.functions.stats import round_half_away
 from examlens.functions.text import short_label, title_case
-from examlens.operators.dimensions import institution_profiles, latest_year
+from examlens.operators.dimensions import latest_year
 from examlens.operators.matching import comparison_long, compare_programs_for_selections
 from examlens.operators.programs import program_means
 from examlens.operators.rankings import (
@@ -28,9 +28,10 @@ from examlens.operators.rankings import (
     rank_institutions_all_years,
 )
 from examlens.operators.search import search_names
-from examlens.operators.trends import cohort_stats, cohort_trends, kpis_by_selection
+from examlens.operators.trends import cohort_base, cohort_trends, kpis_by_selection, profiles_from_base, stats_from_base
 from examlens.schema import SCORE_COLUMNS
 from examlens.session import checkpoint_root
+from examlens.sources import scratch
 
 VIEWS = ["trend", "programs", "institution_ranking", "program_ranking"]
 
@@ -61,17 +62,28 @@ class AnswerTables:
             self._tables[name] = df.checkpoint() if self.materialize else df
         return self._tables[name]
 
+    @property
+    def base(self) -> DataFrame:
+        """What trends need of the facts: one row per institution, department and
+        year. Written once, as profiles, statistics and checks all read it; where
+        no trends are asked for, the facts do."""
+        if self.regions is None:
+            return self.facts
+        if "base" not in self._tables:
+            self._tables["base"] = scratch.materialize(cohort_base(self.facts), "cohort_base")
+        return self._tables["base"]
+
     @property
     def institutions(self) -> DataFrame:
         return self._get(
             "institutions",
-            lambda: self.facts.select(F.col("institution").alias("_inst")).where(F.col("_inst").isNotNull()).distinct(),
+            lambda: self.base.select(F.col("institution").alias("_inst")).where(F.col("_inst").isNotNull()).distinct(),
         )
 
     @property
     def years(self) -> DataFrame:
         return self._get(
-            "years", lambda: self.facts.select(F.col("year").alias("_year")).where(F.col("_year").isNotNull()).distinct()
+            "years", lambda: self.base.select(F.col("year").alias("_year")).where(F.col("_year").isNotNull()).distinct()
         )
 
     @property
@@ -97,11 +109,11 @@ class AnswerTables:
 
     @property
     def profiles(self) -> DataFrame:
-        return self._get("profiles", lambda: institution_profiles(self.facts, self.regions))
+        return self._get("profiles", lambda: profiles_from_base(self.base, self.regions))
 
     @property
     def cohort_stats(self) -> DataFrame:
-        return self._get("cohort_stats", lambda: cohort_stats(self.facts, self.regions))
+        return self._get("cohort_stats", lambda: stats_from_base(self.base, self.regions))
 
 
 def _tables(facts: DataFrame, scopes: DataFrame, regions: DataFrame | None, tables: AnswerTables | None) -> AnswerTables:

@@ -39,3 +39,34 @@ def read_batches(spark: SparkSession, path: str, schema_ddl: str, before: int |
     if before is not None:
         df = df.where(F.col(BATCH_COLUMN) < before)
     return df
+
+
+class Ledger:
+    """Rows that every later micro-batch looks up, such as what has been loaded.
+
+    Batches write to a folder of their own. Every `span` batches a new folder is
+    begun with a copy of all earlier rows in few files, and only the newest folder
+    is read, so a batch lists and opens no more files after years than on the
+    first day. A batch that is replayed writes the same again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema_ddl: str, span: int = 50):
+        self.spark, self.path, self.ddl, self.span = spark, path.rstrip("/"), schema_ddl, span
+        self.columns = spark.createDataFrame([], schema_ddl).columns
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/from_{batch_id - batch_id % self.span:09d}"
+
+    def before(self, batch_id: int) -> DataFrame:
+        """All rows of earlier batches."""
+        begins = batch_id and batch_id % self.span == 0
+        folder = self._folder(batch_id - 1 if begins else batch_id)
+        rows = read_batches(self.spark, folder, self.ddl, before=batch_id).select(*self.columns)
+        if begins:
+            # Rows of earlier batches count as those of the batch before this one.
+            write_batch(rows.hint("rebalance"), self._folder(batch_id), batch_id - 1)
+            rows = read_batches(self.spark, self._folder(batch_id), self.ddl, before=batch_id).select(*self.columns)
+        return rows
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        write_batch(rows.select(*self.columns), self._folder(batch_id), batch_id)

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from examlens.operators.recodes import apply_recodes
 from examlens.schema import FACT_COLUMNS, fact_schema
 from examlens.sources import extracts
-from examlens.streaming.batches import BATCH_COLUMN, read_batches, write_batch
+from examlens.streaming.batches import BATCH_COLUMN, Ledger, read_batches, write_batch
 
 EXTRACT_LINES_SCHEMA = T.StructType(
     [
@@ -49,9 +49,13 @@ def extract_line_stream(spark: SparkSession, source: str, files_per_trigger: int
 DELIVERY = ["file_name", "delivered_at"]
 
 
-def _deliveries(
-    batch: DataFrame, ledger_path: str, waiting_path: str, batch_id: int
-) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _line_ledgers(spark: SparkSession, path: str) -> tuple[Ledger, Ledger]:
+    """Header lines of loaded deliveries, and lines that wait for their header."""
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EXTRACT_LINES_SCHEMA.fields)
+    return Ledger(spark, path, ddl), Ledger(spark, path + "_waiting", ddl)
+
+
+def _deliveries(batch: DataFrame, headers: Ledger, early: Ledger, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Sort out the lines of a batch: those to load now, each file with its
     header line; those that wait for their header; and the names of files
     that an earlier delivery has already loaded.
@@ -60,18 +64,16 @@ def _deliveries(
     and batches. The ledger holds the header lines of loaded deliveries, so
     later parts can be parsed; parts that come before their header wait.
     """
-    spark, columns = batch.sparkSession, EXTRACT_LINES_SCHEMA.fieldNames()
-    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EXTRACT_LINES_SCHEMA.fields)
-    loaded = read_batches(spark, ledger_path, ddl, before=batch_id).select(*columns)
-    waiting = read_batches(spark, waiting_path, ddl, before=batch_id).select(*columns)
+    columns = EXTRACT_LINES_SCHEMA.fieldNames()
+    loaded, waiting = headers.before(batch_id), early.before(batch_id)
     here = batch.select(*DELIVERY).distinct()
     repeated = here.join(loaded, "file_name", "left_semi").join(loaded, DELIVERY, "left_anti")
-    headers = loaded.join(here, DELIVERY, "left_semi")
+    known = loaded.join(here, DELIVERY, "left_semi")
     begun = batch.where("line_no = 0").select(*DELIVERY)
     lines = batch.join(repeated, DELIVERY, "left_anti").unionByName(
         waiting.join(begun, DELIVERY, "left_semi").join(repeated, DELIVERY, "left_anti"))
-    with_header = begun.unionByName(headers.select(*DELIVERY))
-    ready = lines.join(with_header, DELIVERY, "left_semi").select(*columns).unionByName(headers)
+    with_header = begun.unionByName(known.select(*DELIVERY))
+    ready = lines.join(with_header, DELIVERY, "left_semi").select(*columns).unionByName(known)
     return ready, lines.join(with_header, DELIVERY, "left_anti").select(*columns), repeated.select("file_name").distinct()
 
 
@@ -91,22 +93,21 @@ class ExtractLoader:
     def __init__(self, rules: DataFrame, table_path: str, ledger_path: str, report_path: str):
         self.rules = rules
         self.table_path = table_path
-        self.ledger_path = ledger_path
+        self.headers, self.early = _line_ledgers(rules.sparkSession, ledger_path)
         self.report_path = report_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*EXTRACT_LINES_SCHEMA.fieldNames()).persist()
-        waiting_path = self.ledger_path + "_waiting"
         fresh, waiting, repeated = (
-            part.persist() for part in _deliveries(batch, self.ledger_path, waiting_path, batch_id))
+            part.persist() for part in _deliveries(batch, self.headers, self.early, batch_id))
         rows = _parse(fresh, self.rules)
         write_batch(rows, self.table_path, batch_id, ["year"])
         skipped = extracts.skipped_files(fresh).select("file_name", "status")
         skipped = skipped.unionByName(repeated.withColumn("status", F.lit("already_loaded")))
         write_batch(skipped, self.report_path, batch_id)
-        write_batch(waiting, waiting_path, batch_id)
+        self.early.write(waiting, batch_id)
         new = batch.join(repeated, "file_name", "left_anti").select(*batch.columns)
-        write_batch(_loaded_headers(fresh, new), self.ledger_path, batch_id)
+        self.headers.write(_loaded_headers(fresh, new), batch_id)
         for part in (fresh, waiting, repeated, batch):
             part.unpersist()
 
@@ -184,15 +185,14 @@ class StatsUpdater:
         self.rules = rules
         self.moments_path = stats_path.rstrip("/") + "/moments"
         self.updates_path = stats_path.rstrip("/") + "/updates"
-        self.ledger_path = stats_path.rstrip("/") + "/ledger"
+        self.headers, self.early = _line_ledgers(rules.sparkSession, stats_path.rstrip("/") + "/ledger")
         self.metric = metric
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.select(*EXTRACT_LINES_SCHEMA.fieldNames()).persist()
-        waiting_path = self.ledger_path + "_waiting"
         fresh, waiting, repeated = (
-            part.persist() for part in _deliveries(batch, self.ledger_path, waiting_path, batch_id))
+            part.persist() for part in _deliveries(batch, self.headers, self.early, batch_id))
         moments = batch_moments(_parse(fresh, self.rules), self.metric).persist()
         write_batch(moments, self.moments_path, batch_id)
         # Emit the updated statistics of the groups this batch touched.
@@ -203,9 +203,9 @@ class StatsUpdater:
             "left_semi",
         ).drop(BATCH_COLUMN)
         write_batch(stats_from_moments(merge_moments(touched)), self.updates_path, batch_id)
-        write_batch(waiting, waiting_path, batch_id)
+        self.early.write(waiting, batch_id)
         new = batch.join(repeated, "file_name", "left_anti").select(*batch.columns)
-        write_batch(_loaded_headers(fresh, new), self.ledger_path, batch_id)
+        self.headers.write(_loaded_headers(fresh, new), batch_id)
         moments.unpersist()
         for part in (fresh, waiting, repeated, batch):
             part.unpersist()

@@ -1,26 +1,29 @@
 """Dashboard requests read as a stream.
 
 `hourly_request_counts` is a native Structured Streaming aggregation:
-deduplication by request_id and the hourly counts both keep their state in
-the checkpointed state store, with no watermark, so requests arriving late
+deduplication and the hourly counts both keep their state in the checkpointed
+state store, with no watermark, so requests arriving late
 or out of order are never dropped. (For a long-running log, configure the
 RocksDB state store provider so the id set lives off-heap.)
 
 `RequestAnswerer` answers each micro-batch of requests with the batch
 request plans, writing answers idempotently per batch; a ledger of answered
 request ids makes a repeated delivery count once across batches and
-restarts.
+restarts. Answers follow the facts: when their files change, the aggregates
+behind the answers are computed anew.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from examlens.plans import requests as plans
-from examlens.streaming.batches import read_batches, write_batch
+from examlens.streaming.batches import Ledger, read_batches, write_batch
 
 REQUEST_SCHEMA = T.StructType(
     [
@@ -45,17 +48,21 @@ def request_stream(spark: SparkSession, source: str, files_per_trigger: int = 1)
 
 def hourly_request_counts(requests: DataFrame) -> DataFrame:
     """Per hour (UTC) and view: distinct requests and distinct non-NULL
-    institutions among them. Works on a streaming or a static DataFrame."""
-    once = requests.dropDuplicates(["request_id"])
+    institutions among them. Works on a streaming or a static DataFrame.
+
+    Each request is told apart by its id, each institution by its name; what an
+    hour and view has seen before is dropped, and the rest is only counted. So no
+    state grows with the number of institutions of an hour.
+    """
     seconds = F.unix_seconds("requested_at")
     hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))  # whatever the session's time zone
-    counts = once.groupBy(hour.alias("window_start"), "view").agg(
-        F.count(F.lit(1)).cast("bigint").alias("requests"),
-        F.collect_set("institution").alias("_insts"),
-    )
-    return counts.select(
-        "window_start", "view", "requests", F.size("_insts").cast("bigint").alias("institutions")
-    )
+    seen = F.array(*[
+        F.struct(F.lit(c == "institution").alias("is_institution"), F.col(c).cast("string").alias("value"))
+        for c in ("request_id", "institution")
+    ])
+    once = requests.select(hour.alias("window_start"), "view", F.inline(seen)).where("value IS NOT NULL").dropDuplicates()
+    return once.groupBy("window_start", "view").agg(
+        F.count_if(~F.col("is_institution")).alias("requests"), F.count_if("is_institution").alias("institutions"))
 
 
 def start_request_counts(requests: DataFrame, result_path: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
@@ -86,23 +93,31 @@ class RequestAnswerer:
     or answers without rows).
     """
 
-    def __init__(self, facts: DataFrame, regions: DataFrame, scopes: DataFrame, answers_path: str):
-        self.facts = facts
+    def __init__(self, read_facts: Callable[[], DataFrame], regions: DataFrame, scopes: DataFrame, answers_path: str):
+        self.read_facts = read_facts
         self.regions = regions
         self.scopes = scopes
         self.answers_path = answers_path
-        self.ledger_path = answers_path.rstrip("/") + "_ledger"
-        # Aggregates the views are answered from, materialised once on first
-        # use, so a micro-batch never rescans the fact table.
-        self.tables = plans.AnswerTables(facts, regions, scopes, materialize=True)
+        self.ledger = Ledger(regions.sparkSession, answers_path.rstrip("/") + "_ledger", "request_id long")
+        self.files: set[str] | None = None
+
+    def current_tables(self) -> plans.AnswerTables:
+        """Aggregates that the views are answered from. They are stored when first
+        used and kept until the files of the facts change, so a micro-batch does
+        not scan the facts."""
+        facts = self.read_facts()
+        files = set(facts.inputFiles())
+        if files != self.files:
+            self.tables = plans.AnswerTables(facts, self.regions, self.scopes, materialize=True)
+            self.files = files
+        return self.tables
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seen = read_batches(spark, self.ledger_path, "request_id long", before=batch_id).select("request_id")
+        seen = self.ledger.before(batch_id)
         fresh = plans.distinct_requests(batch).join(seen, "request_id", "left_anti").persist()
-        t = self.tables
-        status = plans.validate_requests(fresh, self.facts, self.scopes, t).select("request_id", "view", "status", "reason")
-        f, r, s = self.facts, self.regions, self.scopes
+        t = self.current_tables()
+        f, r, s = t.facts, self.regions, self.scopes
+        status = plans.validate_requests(fresh, f, s, t).select("request_id", "view", "status", "reason")
         parts = {
             "trend": plans.trends_for_requests(fresh, f, r, s, t),
             "programs": plans.top_programs_for_requests(fresh, f, s, t).unionByName(
@@ -118,15 +133,17 @@ class RequestAnswerer:
             payloads = p if payloads is None else payloads.unionByName(p)
         answers = status.join(payloads, "request_id", "left")
         write_batch(answers, self.answers_path, batch_id)
-        write_batch(fresh.select("request_id"), self.ledger_path, batch_id)
+        self.ledger.write(fresh, batch_id)
         fresh.unpersist()
 
 
 def start_request_answers(
-    requests: DataFrame, facts: DataFrame, regions: DataFrame, scopes: DataFrame, answers_path: str,
+    requests: DataFrame, read_facts: Callable[[], DataFrame], regions: DataFrame, scopes: DataFrame, answers_path: str,
     checkpoint_path: str, available_now: bool = True,
 ) -> StreamingQuery:
-    answerer = RequestAnswerer(facts, regions, scopes, answers_path)
+    """Answer a stream of requests. `read_facts` opens the fact table; it is called
+    for every micro-batch, so that years loaded meanwhile are found."""
+    answerer = RequestAnswerer(read_facts, regions, scopes, answers_path)
     writer = requests.writeStream.foreachBatch(answerer).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
