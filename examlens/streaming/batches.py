@@ -11,10 +11,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.utils import AnalysisException
 
 BATCH_COLUMN = "batch"
 
+# Size of the input files that a micro-batch takes at most.
+BYTES_PER_TRIGGER = 1 << 30
+
+
+def limited(reader: DataStreamReader, files: int | None = None) -> DataStreamReader:
+    """Bound a micro-batch by the size of its files or, if given, by their number."""
+    if files is None:
+        return reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+    return reader.option("maxFilesPerTrigger", files)
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     cols = (partition_by or []) + [BATCH_COLUMN]
@@ -33,9 +44,10 @@ def read_batches(spark: SparkSession, path: str, schema_ddl: str, before: int |
     An absent folder reads as an empty table of `schema_ddl`.
     """
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.schema(f"{schema_ddl}, {BATCH_COLUMN} long").parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema_ddl + f", {BATCH_COLUMN} long")
+        # The limit tells the planner that there is nothing to shuffle.
+        return spark.createDataFrame([], schema_ddl + f", {BATCH_COLUMN} long").limit(0)
     if before is not None:
         df = df.where(F.col(BATCH_COLUMN) < before)
     return df

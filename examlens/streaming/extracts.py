@@ -1,7 +1,6 @@
 """Continuous loading of delivered extract files.
 
-The extract-line table is read as a stream (each delivered file's lines
-arrive together). Every micro-batch is parsed exactly as the batch load
+The extract-line table is read as a stream. Every micro-batch is parsed exactly as the batch load
 parses files (`examlens.sources.extracts`), recoded, and appended to the fact
 table partitioned by year. A ledger of loaded files, written in the same
 idempotent per-batch way, keeps a file name from being loaded twice, also
@@ -25,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from examlens.operators.recodes import apply_recodes
 from examlens.schema import FACT_COLUMNS, fact_schema
 from examlens.sources import extracts
-from examlens.streaming.batches import BATCH_COLUMN, Ledger, read_batches, write_batch
+from examlens.streaming.batches import BATCH_COLUMN, Ledger, limited, read_batches, write_batch
 
 EXTRACT_LINES_SCHEMA = T.StructType(
     [
@@ -37,54 +36,70 @@ EXTRACT_LINES_SCHEMA = T.StructType(
 )
 
 
-def extract_line_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream of extract lines from Parquet files landing in `source`."""
-    return (
-        spark.readStream.schema(EXTRACT_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source)
-    )
-
+def extract_line_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of extract lines from Parquet files landing in `source`.
 
-DELIVERY = ["file_name", "delivered_at"]
+    A micro-batch takes what has arrived, up to a size, so a backlog
+    of many small files is caught up in few batches; `files_per_trigger` sets
+    another limit instead.
+    """
+    return limited(spark.readStream.schema(EXTRACT_LINES_SCHEMA), files_per_trigger).parquet(source)
 
 
-def _line_ledgers(spark: SparkSession, path: str) -> tuple[Ledger, Ledger]:
-    """Header lines of loaded deliveries, and lines that wait for their header."""
-    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EXTRACT_LINES_SCHEMA.fields)
-    return Ledger(spark, path, ddl), Ledger(spark, path + "_waiting", ddl)
+DELIVERY = ["file_name", "delivered_at"]
 
 
-def _deliveries(batch: DataFrame, headers: Ledger, early: Ledger, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Sort out the lines of a batch: those to load now, each file with its
-    header line; those that wait for their header; and the names of files
-    that an earlier delivery has already loaded.
+class Deliveries:
+    """Tells which lines of a micro-batch are to be loaded.
 
-    A delivery (file name and time) may reach the stream in several part files
-    and batches. The ledger holds the header lines of loaded deliveries, so
-    later parts can be parsed; parts that come before their header wait.
+    A file name is loaded from one delivery (file name and time): the first whose
+    header can be read. A delivery may reach the stream in several part files and
+    batches. One ledger holds the header lines of loaded deliveries, so later
+    parts can be parsed; another holds parts that came before their header.
     """
-    columns = EXTRACT_LINES_SCHEMA.fieldNames()
-    loaded, waiting = headers.before(batch_id), early.before(batch_id)
-    here = batch.select(*DELIVERY).distinct()
-    repeated = here.join(loaded, "file_name", "left_semi").join(loaded, DELIVERY, "left_anti")
-    known = loaded.join(here, DELIVERY, "left_semi")
-    begun = batch.where("line_no = 0").select(*DELIVERY)
-    lines = batch.join(repeated, DELIVERY, "left_anti").unionByName(
-        waiting.join(begun, DELIVERY, "left_semi").join(repeated, DELIVERY, "left_anti"))
-    with_header = begun.unionByName(known.select(*DELIVERY))
-    ready = lines.join(with_header, DELIVERY, "left_semi").select(*columns).unionByName(known)
-    return ready, lines.join(with_header, DELIVERY, "left_anti").select(*columns), repeated.select("file_name").distinct()
-
-
-def _loaded_headers(ready: DataFrame, batch: DataFrame) -> DataFrame:
-    """Header lines that came with this batch, of files that the load takes."""
-    taken = extracts.file_headers(ready).where(F.col("status").isin("partial", "complete")).select("file_name")
-    return batch.where("line_no = 0").join(taken, "file_name", "left_semi").select(*batch.columns)
-
 
-def _parse(lines: DataFrame, rules: DataFrame) -> DataFrame:
-    return apply_recodes(extracts.ingest_extract_files(lines), rules)
+    def __init__(self, spark: SparkSession, path: str):
+        ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EXTRACT_LINES_SCHEMA.fields)
+        self.headers, self.early = Ledger(spark, path, ddl), Ledger(spark, path + "_waiting", ddl)
+
+    def seen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """One row per delivery of the batch, few enough for one partition: its
+        header as `file_headers` reads it, and its `fate`: `new` or `more` (lines to
+        load, of a delivery that begins here or began earlier), `already_loaded`
+        (from another delivery), `waiting` (for its header), or why it is skipped."""
+        known = self.headers.before(batch_id).select(
+            "file_name", F.col("delivered_at").alias("known_at"), F.col("line").alias("known_line"))
+        header = F.when(F.col("line_no") == 0, F.col("line")).alias("line")
+        here = batch.select(*DELIVERY, header).distinct().coalesce(1).groupBy(*DELIVERY).agg(F.max("line").alias("line"))
+        more = F.col("known_at") == F.col("delivered_at")
+        here = here.join(known, "file_name", "left").withColumns(
+            {"line_no": F.lit(0).cast("long"), "line": F.when(more, F.col("known_line")).otherwise(F.col("line"))})
+        read = extracts.file_headers(here, "delivered_at", "line_no", "line", "known_at")
+        readable = F.col("line").isNotNull() & F.col("status").isin("partial", "complete")
+        first = F.min(F.when(readable, F.col("delivered_at"))).over(Window.partitionBy("file_name"))
+        fate = (
+            F.when(more, "more")
+            .when(F.col("known_at").isNotNull(), "already_loaded")
+            .when(first == F.col("delivered_at"), "new")
+            .when(first.isNotNull(), "already_loaded")
+            .when(F.col("line").isNull(), "waiting")
+            .otherwise(F.col("status"))
+        )
+        return read.withColumn("fate", fate)
+
+    def fact_rows(self, batch: DataFrame, seen: DataFrame, rules: DataFrame, batch_id: int) -> DataFrame:
+        """The rows to load now, parsed and recoded."""
+        new, loading = seen.where("fate = 'new'"), seen.where("fate IN ('new', 'more')")
+        early = self.early.before(batch_id).join(F.broadcast(new.select(*DELIVERY)), DELIVERY, "left_semi")
+        lines = batch.join(F.broadcast(loading.select(*DELIVERY)), DELIVERY, "left_semi").unionByName(early)
+        headers = F.broadcast(loading.drop("delivered_at", "line_no", "line", "known_at", "fate"))
+        return apply_recodes(extracts.rows_from_data_lines(extracts.data_lines(lines, headers)), rules)
+
+    def store(self, batch: DataFrame, seen: DataFrame, batch_id: int) -> None:
+        """Note what later batches need to know of this one."""
+        waiting = F.broadcast(seen.where("fate = 'waiting'").select(*DELIVERY))
+        self.early.write(batch.join(waiting, DELIVERY, "left_semi"), batch_id)
+        self.headers.write(seen.where("fate = 'new'"), batch_id)
 
 
 class ExtractLoader:
@@ -93,23 +108,17 @@ class ExtractLoader:
     def __init__(self, rules: DataFrame, table_path: str, ledger_path: str, report_path: str):
         self.rules = rules
         self.table_path = table_path
-        self.headers, self.early = _line_ledgers(rules.sparkSession, ledger_path)
+        self.deliveries = Deliveries(rules.sparkSession, ledger_path)
         self.report_path = report_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*EXTRACT_LINES_SCHEMA.fieldNames()).persist()
-        fresh, waiting, repeated = (
-            part.persist() for part in _deliveries(batch, self.headers, self.early, batch_id))
-        rows = _parse(fresh, self.rules)
-        write_batch(rows, self.table_path, batch_id, ["year"])
-        skipped = extracts.skipped_files(fresh).select("file_name", "status")
-        skipped = skipped.unionByName(repeated.withColumn("status", F.lit("already_loaded")))
-        write_batch(skipped, self.report_path, batch_id)
-        self.early.write(waiting, batch_id)
-        new = batch.join(repeated, "file_name", "left_anti").select(*batch.columns)
-        self.headers.write(_loaded_headers(fresh, new), batch_id)
-        for part in (fresh, waiting, repeated, batch):
-            part.unpersist()
+        batch = batch.select(*EXTRACT_LINES_SCHEMA.fieldNames())
+        seen = self.deliveries.seen(batch, batch_id).persist()
+        write_batch(self.deliveries.fact_rows(batch, seen, self.rules, batch_id), self.table_path, batch_id, ["year"])
+        skipped = seen.where("fate NOT IN ('new', 'more', 'waiting')")
+        write_batch(skipped.select("file_name", F.col("fate").alias("status")).distinct(), self.report_path, batch_id)
+        self.deliveries.store(batch, seen, batch_id)
+        seen.unpersist()
 
 
 def start_extract_ingest(
@@ -185,15 +194,15 @@ class StatsUpdater:
         self.rules = rules
         self.moments_path = stats_path.rstrip("/") + "/moments"
         self.updates_path = stats_path.rstrip("/") + "/updates"
-        self.headers, self.early = _line_ledgers(rules.sparkSession, stats_path.rstrip("/") + "/ledger")
+        self.deliveries = Deliveries(rules.sparkSession, stats_path.rstrip("/") + "/ledger")
         self.metric = metric
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.select(*EXTRACT_LINES_SCHEMA.fieldNames()).persist()
-        fresh, waiting, repeated = (
-            part.persist() for part in _deliveries(batch, self.headers, self.early, batch_id))
-        moments = batch_moments(_parse(fresh, self.rules), self.metric).persist()
+        batch = batch.select(*EXTRACT_LINES_SCHEMA.fieldNames())
+        seen = self.deliveries.seen(batch, batch_id).persist()
+        rows = self.deliveries.fact_rows(batch, seen, self.rules, batch_id)
+        moments = batch_moments(rows, self.metric).persist()
         write_batch(moments, self.moments_path, batch_id)
         # Emit the updated statistics of the groups this batch touched.
         stored = read_batches(spark, self.moments_path, MOMENTS_DDL).where(F.col(BATCH_COLUMN) <= batch_id)
@@ -203,12 +212,9 @@ class StatsUpdater:
             "left_semi",
         ).drop(BATCH_COLUMN)
         write_batch(stats_from_moments(merge_moments(touched)), self.updates_path, batch_id)
-        self.early.write(waiting, batch_id)
-        new = batch.join(repeated, "file_name", "left_anti").select(*batch.columns)
-        self.headers.write(_loaded_headers(fresh, new), batch_id)
+        self.deliveries.store(batch, seen, batch_id)
         moments.unpersist()
-        for part in (fresh, waiting, repeated, batch):
-            part.unpersist()
+        seen.unpersist()
 
 
 def start_institution_stats(

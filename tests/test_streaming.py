@@ -47,10 +47,10 @@ def test_ingest_restart_and_replay(spark):
     ]
     for i, b in enumerate(batches[:2]):
         land(spark, landing, b, i)
-    S.start_extract_ingest(S.extract_line_stream(spark, landing), rules, table, ckpt).awaitTermination()
+    S.start_extract_ingest(S.extract_line_stream(spark, landing, 1), rules, table, ckpt).awaitTermination()
     for i, b in enumerate(batches[2:], start=2):
         land(spark, landing, b, i)
-    S.start_extract_ingest(S.extract_line_stream(spark, landing), rules, table, ckpt).awaitTermination()
+    S.start_extract_ingest(S.extract_line_stream(spark, landing, 1), rules, table, ckpt).awaitTermination()
 
     all_lines = spark.createDataFrame([r for b in batches[:4] for r in b], S.EXTRACT_LINES_SCHEMA)
     want = sorted_rows(apply_recodes(extracts.ingest_extract_files(all_lines), rules))
@@ -63,7 +63,7 @@ def test_ingest_restart_and_replay(spark):
     crc = os.path.join(commits, f".{last}.crc")
     if os.path.exists(crc):
         os.remove(crc)
-    S.start_extract_ingest(S.extract_line_stream(spark, landing), rules, table, ckpt).awaitTermination()
+    S.start_extract_ingest(S.extract_line_stream(spark, landing, 1), rules, table, ckpt).awaitTermination()
     assert sorted_rows(S.read_streamed_fact(spark, table)) == want
     skipped = {(r.file_name, r.status) for r in spark.read.parquet(table + "_skipped").collect()}
     assert ("notes_2023.csv", "ignored") in skipped and ("res_2021.txt", "already_loaded") in skipped
@@ -76,7 +76,7 @@ def test_live_statistics_match_batch(spark):
     batches = [delivery("a_2021.txt", 6, "UNI A", 100, 1), delivery("b_2021.txt", 5, "UNI A", 140, 2), delivery("c_2020.txt", 1, "UNI A", 90, 3)]
     for i, b in enumerate(batches):
         land(spark, landing, b, i)
-    S.start_institution_stats(S.extract_line_stream(spark, landing), rules, stats, ckpt).awaitTermination()
+    S.start_institution_stats(S.extract_line_stream(spark, landing, 1), rules, stats, ckpt).awaitTermination()
     got = {(r.institution, r.year): (r.n, round(r.mean, 9), None if r.sd is None else round(r.sd, 9)) for r in S.current_institution_stats(spark, stats).collect()}
     facts = extracts.ingest_extract_files(spark.createDataFrame([r for b in batches for r in b], S.EXTRACT_LINES_SCHEMA))
     want = {
