@@ -6,13 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlens.schema import FACT_COLUMNS, SCORE_COLUMNS
+from examlens.sources.scratch import materialize
 from examlens.sources.tables import spread
 
 
+def _sharing(facts: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows that may agree with another row in `columns`: those whose hash of
+    them occurs at least twice.
+
+    Nearly all rows differ, so grouping them whole would keep a task's entire
+    input in memory. Hashes take a fraction of that, and few rows remain to be
+    compared in full.
+    """
+    plain = [F.col(c) + F.lit(0.0) if c in SCORE_COLUMNS else F.col(c) for c in columns]  # -0.0 is 0.0
+    keyed = facts.withColumn("_key", F.xxhash64(*plain))
+    shared = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("_key")
+    # Written first, so that the join knows how few they are.
+    return keyed.join(materialize(shared, "shared_keys"), "_key", "left_semi").drop("_key")
+
+
 def duplicate_rows_report(facts: DataFrame) -> DataFrame:
     """Full rows occurring at least twice (NULLs equal), with their copies."""
     return (
-        facts.groupBy(*FACT_COLUMNS)
+        _sharing(facts, FACT_COLUMNS).groupBy(*FACT_COLUMNS)
         .agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
         .where(F.col("copies") >= 2)
     )
@@ -26,7 +42,7 @@ def student_id_conflicts(facts: DataFrame) -> DataFrame:
     a large share of rows never lands in one task as raw rows.
     """
     distinct_rows = (
-        facts.where(F.col("student_id").isNotNull())
+        _sharing(facts.where(F.col("student_id").isNotNull()), ["student_id"])
         .groupBy(*FACT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
     )
