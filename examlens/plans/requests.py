@@ -41,7 +41,7 @@ class AnswerTables:
 
     Each is derived lazily from the fact table. In one batch job they are
     just parts of one plan. With `materialize=True` each table is
-    checkpointed to the shared checkpoint folder the first time it is used
+    written to the shared checkpoint folder the first time it is used
     (and the latest year becomes a constant), so a long-running consumer such
     as the request stream reads the facts once per table, not once per
     micro-batch. All of them are small: one row per institution, program,
@@ -59,7 +59,7 @@ class AnswerTables:
     def _get(self, name: str, build) -> DataFrame:
         if name not in self._tables:
             df = build()
-            self._tables[name] = df.checkpoint() if self.materialize else df
+            self._tables[name] = scratch.materialize(df, name) if self.materialize else df
         return self._tables[name]
 
     @property
@@ -175,11 +175,15 @@ def valid_requests(
 ) -> DataFrame:
     """Valid requests of one view, materialised in the shared checkpoint
     folder: the answer plans read them from several branches, and without
-    this each branch would repeat the validation joins and their scans."""
+    this each branch would repeat the validation joins and their scans.
+    Stored requests that `validate_requests` has checked are only selected."""
+    wanted = (F.col("status") == "ok") & (F.col("view") == view)
+    if "status" in requests.columns:
+        return requests.where(wanted)
     checkpoint_root(requests.sparkSession)
     return (
         validate_requests(requests, facts, scopes, tables)
-        .where((F.col("status") == "ok") & (F.col("view") == view))
+        .where(wanted)
         .checkpoint()
     )
 

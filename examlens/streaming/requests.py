@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from examlens.plans import requests as plans
-from examlens.streaming.batches import Ledger, read_batches, write_batch
+from examlens.sources.scratch import materialize
+from examlens.streaming.batches import Ledger, limited, read_batches, write_batch
 
 REQUEST_SCHEMA = T.StructType(
     [
@@ -41,9 +42,10 @@ REQUEST_SCHEMA = T.StructType(
 )
 
 
-def request_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream of logged requests from Parquet files landing in `source`."""
-    return spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+def request_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of logged requests from Parquet files landing in `source`. A
+    micro-batch takes all that have arrived, up to a size or `files_per_trigger`."""
+    return limited(spark.readStream.schema(REQUEST_SCHEMA), files_per_trigger).parquet(source)
 
 
 def hourly_request_counts(requests: DataFrame) -> DataFrame:
@@ -114,10 +116,12 @@ class RequestAnswerer:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         seen = self.ledger.before(batch_id)
-        fresh = plans.distinct_requests(batch).join(seen, "request_id", "left_anti").persist()
         t = self.current_tables()
         f, r, s = t.facts, self.regions, self.scopes
-        status = plans.validate_requests(fresh, f, s, t).select("request_id", "view", "status", "reason")
+        # Checked once and stored: every view reads its requests from there.
+        fresh = plans.distinct_requests(batch).join(seen, "request_id", "left_anti")
+        fresh = materialize(plans.validate_requests(fresh, f, s, t), "checked_requests")
+        status = fresh.select("request_id", "view", "status", "reason")
         parts = {
             "trend": plans.trends_for_requests(fresh, f, r, s, t),
             "programs": plans.top_programs_for_requests(fresh, f, s, t).unionByName(
@@ -134,7 +138,6 @@ class RequestAnswerer:
         answers = status.join(payloads, "request_id", "left")
         write_batch(answers, self.answers_path, batch_id)
         self.ledger.write(fresh, batch_id)
-        fresh.unpersist()
 
 
 def start_request_answers(
