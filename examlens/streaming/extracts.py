@@ -88,12 +88,16 @@ class Deliveries:
         return read.withColumn("fate", fate)
 
     def fact_rows(self, batch: DataFrame, seen: DataFrame, rules: DataFrame, batch_id: int) -> DataFrame:
-        """The rows to load now, parsed and recoded."""
+        """The rows to load now, parsed and recoded.
+
+        A whole file may be stored as one block, which a single task reads, so the
+        lines are dealt out evenly before they are parsed.
+        """
         new, loading = seen.where("fate = 'new'"), seen.where("fate IN ('new', 'more')")
         early = self.early.before(batch_id).join(F.broadcast(new.select(*DELIVERY)), DELIVERY, "left_semi")
         lines = batch.join(F.broadcast(loading.select(*DELIVERY)), DELIVERY, "left_semi").unionByName(early)
         headers = F.broadcast(loading.drop("delivered_at", "line_no", "line", "known_at", "fate"))
-        return apply_recodes(extracts.rows_from_data_lines(extracts.data_lines(lines, headers)), rules)
+        return apply_recodes(extracts.rows_from_data_lines(extracts.data_lines(lines.hint("rebalance"), headers)), rules)
 
     def store(self, batch: DataFrame, seen: DataFrame, batch_id: int) -> None:
         """Note what later batches need to know of this one."""

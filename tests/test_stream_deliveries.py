@@ -1,6 +1,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from examlens.session import scratch_path
 from examlens.streaming import extracts as streams
 
@@ -62,3 +64,24 @@ def test_a_backlog_of_deliveries_is_one_batch(spark):
         assert [r.n for r in streams.current_institution_stats(spark, table + "_stats").collect()] == [len(want)]
     skipped = sorted((r.file_name, r.status) for r in spark.read.parquet(table + "_skipped").collect())
     assert skipped == [("a2023.txt", "already_loaded"), ("b2023.txt", "already_loaded"), ("d2023.csv", "ignored")]
+
+
+def test_a_large_file_is_parsed_by_several_tasks(spark):
+    """A made-up extract file stored as one block, of which other splits are empty."""
+    landing, table = scratch_path(spark, "landing"), scratch_path(spark, "facts")
+    rules = spark.createDataFrame(
+        [], "rule_order long, when_institution string, when_municipality string, set_column string, set_value string")
+    text = F.concat_ws(";", F.sha2(F.col("id").cast("string"), 256), F.lit("UNIVERSIDAD"), F.lit("150"))
+    lines = spark.range(150001).select(
+        F.lit("a2023.txt").alias("file_name"), F.col("id").alias("line_no"),
+        F.when(F.col("id") == 0, HEADER).otherwise(text).alias("line"), F.lit(dt.datetime(2024, 1, 1)).alias("delivered_at"))
+    lines.coalesce(1).write.parquet(landing)
+    spark.conf.set("spark.sql.files.openCostInBytes", "64k")
+    try:
+        streams.start_extract_ingest(
+            streams.extract_line_stream(spark, landing), rules, table, table + "_progress").awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    by_task = spark.read.parquet(table).groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in by_task) == 150000
+    assert max(r["count"] for r in by_task) < 75000
